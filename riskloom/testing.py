@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -32,8 +33,11 @@ def _norm(v):
         return round(v, 6)
     if hasattr(v, "item"):
         return _norm(v.item())
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        v = v.to_pydatetime() if isinstance(v, pd.Timestamp) else v
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.date() if v.time() == dt.time(0) else v
     return v
 
 
