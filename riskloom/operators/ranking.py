@@ -95,3 +95,26 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
                    .where(F.col("_r") <= k).drop("_r", "_salt")
     stage2 = stage1.withColumn(rank_name, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)))
     return stage2.where(F.col(rank_name) <= k)
+
+
+def running_sums(df: DataFrame, order: Sequence[str], group_cols: Sequence[str], measures: Sequence[str],
+                 prefix: str = "cum_") -> DataFrame:
+    """Inclusive running sums of ``measures`` per group in ascending ``order`` (one row per order value).
+
+    Range-partitioned like :func:`ordered_positions`: each partition learns the
+    totals of the partitions before it from a small per-(partition, group)
+    table, so a group never has to fit in one task.
+    """
+    group_cols, order, measures = list(group_cols), list(order), list(measures)
+    sort_cols = group_cols + order
+    tagged = cut_lineage(df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+                           .withColumn("_pid", F.spark_partition_id()))
+    totals = tagged.groupBy("_pid", *group_cols).agg(*[F.sum(m).alias(f"_t_{m}") for m in measures])
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *group_cols,
+                            *[F.coalesce(F.sum(f"_t_{m}").over(earlier), F.lit(0)).alias(f"_o_{m}") for m in measures])
+    local = Window.partitionBy("_pid", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    with_local = tagged.select("*", *[F.sum(m).over(local).alias(f"_l_{m}") for m in measures])
+    joined = _null_safe_join(with_local, offsets, ["_pid", *group_cols])
+    return joined.select(*df.columns, *[(F.col(f"_o_{m}") + F.col(f"_l_{m}")).alias(f"{prefix}{m}")
+                                        for m in measures])

@@ -122,8 +122,9 @@ DUPLICATE_RECORDS_SQL = "SELECT record, count(*) AS copies FROM applications GRO
 INVALID_DOB_REPORT_SQL = (f"SELECT record, dob AS dob_text FROM (SELECT DISTINCT * FROM applications) "
                           f"WHERE dob IS NOT NULL AND ({DOB_SQL}) IS NULL")
 LABEL_FEEDBACK_UPSERT_SQL = """WITH d AS (SELECT DISTINCT record, fraud FROM applications),
-v AS (SELECT record, arg_max(fraud, (reported_at, feedback_id)) AS vf, max(reported_at) AS at
-      FROM label_feedback GROUP BY record)
+v AS (SELECT record, fraud AS vf, reported_at AS at FROM (
+  SELECT *, row_number() OVER (PARTITION BY record ORDER BY reported_at DESC, feedback_id DESC) AS rn
+  FROM label_feedback) WHERE rn = 1)
 SELECT d.record, CAST(coalesce(v.vf, d.fraud) AS INTEGER) AS fraud,
        CASE WHEN v.vf IS NULL THEN 'original' ELSE 'feedback' END AS label_source, v.at AS label_updated_at
 FROM d LEFT JOIN v USING (record)"""
