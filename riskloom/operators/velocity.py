@@ -114,12 +114,15 @@ def windowed_distinct(
     windows: Sequence[int] = WINDOWS,
     same_day_all: bool = False,
     record_bucket: int = DEFAULT_RECORD_BUCKET,
+    count_names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Per row and attribute, distinct non-null attribute values in each trailing window, minus 1.
 
     ``attributes`` maps an attribute label to its value expression (cast to text);
     ``names[label]`` gives the output column per window.  With ``same_day_all``
-    every row of the query's day counts (later records too).
+    every row of the query's day counts (later records too).  With
+    ``count_names`` the same pass also returns the same-key row counts minus 1
+    (one name per window), sharing the shuffle and sorts.
     """
     keys = list(keys)
     labels = list(attributes)
@@ -157,18 +160,33 @@ def windowed_distinct(
         *[F.when(F.col("_a") == lab, F.col(f"_e.s{i}")).otherwise(0).cast("long").alias(f"_m_{lab}_{i}")
           for lab in labels for i in range(len(windows))])
 
+    cs = [f"_c{i}" for i in range(len(windows))] if count_names else []
+    events = events.select("*", *[F.lit(0).cast("long").alias(c) for c in cs])
     queries = keyed.select(
         *keys, "day", F.lit(AT_RECORD).alias("phase"), F.col("record").alias("pos"),
-        F.lit(True).alias("is_query"), "record", *[F.lit(0).cast("long").alias(m) for m in ms])
-
-    sums = keyed_prefix_sums(queries.unionByName(events), keys, ms, payload=["record"],
-                             record_bucket=record_bucket)
-    out_cols = []
+        F.lit(True).alias("is_query"), "record", *[F.lit(0).cast("long").alias(m) for m in ms],
+        *[F.lit(1).cast("long").alias(c) for c in cs])
+    points = queries.unionByName(events)
+    if count_names:
+        per_day = keyed.groupBy(*keys, "day").agg(F.count(F.lit(1)).alias("_t"))
+        ends = per_day.select(*keys, "_t", F.explode(F.array(*[
+            F.struct((F.col("day") + w).alias("d"), F.lit(i).alias("i")) for i, w in enumerate(windows)
+        ])).alias("_e"))
+        ends = ends.select(
+            *keys, F.col("_e.d").alias("day"), F.lit(START_OF_DAY).alias("phase"), F.lit(0).cast("long").alias("pos"),
+            F.lit(False).alias("is_query"), F.lit(None).cast("long").alias("record"),
+            *[F.lit(0).cast("long").alias(m) for m in ms],
+            *[F.when(F.col("_e.i") == i, -F.col("_t")).otherwise(F.lit(0)).cast("long").alias(c)
+              for i, c in enumerate(cs)])
+        points = points.unionByName(ends)
+
+    sums = keyed_prefix_sums(points, keys, ms + cs, payload=["record"], record_bucket=record_bucket)
+    out_cols = [(F.col(c) - 1).alias(n) for c, n in zip(cs, count_names or [])]
     for lab in labels:
         for i, name in enumerate(names[lab]):
             out_cols.append((F.col(f"_m_{lab}_{i}") - 1).alias(name))
     result = sums.select("record", *out_cols)
-    return _with_null_keys(base, keys, result, [n for lab in labels for n in names[lab]])
+    return _with_null_keys(base, keys, result, list(count_names or []) + [n for lab in labels for n in names[lab]])
 
 
 def days_since_previous(base: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -206,3 +224,10 @@ def velocity_distinct(base: DataFrame, family: str, record_bucket: int = DEFAULT
     attrs = {a: attribute(a) for a in DISTINCT_ATTRIBUTES[family]}
     return windowed_distinct(base, KEY_FAMILIES[family], attrs, distinct_attribute_names(family),
                              record_bucket=record_bucket)
+
+
+def velocity_family(base: DataFrame, family: str, record_bucket: int = DEFAULT_RECORD_BUCKET) -> DataFrame:
+    """Counts and distinct counts of one key family in a single pass: record + 25 or 30 columns."""
+    attrs = {a: attribute(a) for a in DISTINCT_ATTRIBUTES[family]}
+    return windowed_distinct(base, KEY_FAMILIES[family], attrs, distinct_attribute_names(family),
+                             record_bucket=record_bucket, count_names=count_names(family))
