@@ -231,3 +231,49 @@ def velocity_family(base: DataFrame, family: str, record_bucket: int = DEFAULT_R
     attrs = {a: attribute(a) for a in DISTINCT_ATTRIBUTES[family]}
     return windowed_distinct(base, KEY_FAMILIES[family], attrs, distinct_attribute_names(family),
                              record_bucket=record_bucket, count_names=count_names(family))
+
+
+def confirmed_label_counts(
+    base: DataFrame,
+    verdicts: DataFrame,
+    keys: Sequence[str],
+    window: int,
+    name: str,
+    time_bucket_micros: int = 1 << 26,
+) -> DataFrame:
+    """Per row a, window rows b != a whose latest verdict known when a arrived says fraud.
+
+    ``verdicts`` holds (feedback_id, record, fraud, reported_at); b's status at
+    time t is the fraud flag of its latest verdict with reported_at <= t (ties by
+    larger feedback_id), 0 without one.  Each status change of b becomes an event
+    at its report time, copied to every query day it can reach: b.day itself
+    (for rows that arrived after b, i.e. later records of the same day, because
+    record numbers follow arrival) and b.day + 1 .. b.day + window - 1.  A sweep
+    per (key, query day) ordered by arrival time then sums the events at or
+    before each query's arrival.  Events grow by ``window`` copies per verdict
+    change, never by pairs of applications; hot keys are split into
+    (key, day, arrival-time bucket) groups by :func:`keyed_prefix_sums`.
+    """
+    keys = list(keys)
+    keyed = base.where(_key_present(keys)).select(
+        *keys, "day", "record", F.unix_micros(F.col("received_at")).alias("_t"))
+    latest_first = Window.partitionBy("record").orderBy("reported_at", "feedback_id")
+    changes = (verdicts.select("record", "feedback_id", "reported_at", F.col("fraud").cast("long").alias("_f"))
+               .withColumn("_d", F.col("_f") - F.coalesce(F.lag("_f").over(latest_first), F.lit(0)))
+               .where(F.col("_d") != 0)
+               .select("record", F.unix_micros(F.col("reported_at")).alias("_te"), "_d"))
+    ev = changes.join(keyed, "record", "inner")
+    same_day = ev.select(*keys, F.col("day").alias("_qday"),
+                         F.greatest(F.col("_te"), F.col("_t") + 1).alias("pos"), "_d")
+    later_days = ev.where(F.lit(window) > 1).select(
+        *keys, F.explode(F.sequence(F.col("day") + 1, F.col("day") + (window - 1))).alias("_qday"),
+        F.col("_te").alias("pos"), "_d")
+    events = same_day.unionByName(later_days).select(
+        *keys, "_qday", F.lit(0).alias("day"), F.lit(AT_RECORD).alias("phase"), "pos",
+        F.lit(False).alias("is_query"), F.lit(None).cast("long").alias("record"), F.col("_d").alias("_m"))
+    queries = keyed.select(
+        *keys, F.col("day").alias("_qday"), F.lit(0).alias("day"), F.lit(AT_RECORD).alias("phase"),
+        F.col("_t").alias("pos"), F.lit(True).alias("is_query"), "record", F.lit(0).cast("long").alias("_m"))
+    sums = keyed_prefix_sums(queries.unionByName(events), keys + ["_qday"], ["_m"], payload=["record"],
+                             record_bucket=time_bucket_micros)
+    return _with_null_keys(base, keys, sums.select("record", F.col("_m").alias(name)), [name])

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.identity import fullname
 from riskloom.operators.velocity import (
-    DISTINCT_ATTRIBUTES, FULLNAME_WINDOWS, KEY_FAMILIES, WINDOWS, count_names, days_since_previous,
-    distinct_attribute_names, velocity_counts, velocity_distinct, windowed_distinct, windowed_sums,
+    DISTINCT_ATTRIBUTES, FULLNAME_WINDOWS, KEY_FAMILIES, WINDOWS, confirmed_label_counts, count_names,
+    days_since_previous, distinct_attribute_names, velocity_counts, velocity_distinct, windowed_distinct, windowed_sums,
 )
 from riskloom.sources.base_sql import CLEAN_BASE_CTE
-from riskloom.sources.tables import base_applications
+from riskloom.sources.tables import base_applications, read_table
 
 # key family -> column-name stem used by the label-sum features
 LABEL_STEMS = {"ssn": "ssn", "homephone": "phone", "dbname": "dbname", "address": "address"}
@@ -65,6 +65,15 @@ def last_seen(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     return days_since_previous(base_applications(spark, data_dir), KEY_FAMILIES[family], f"last_{family}")
 
 
+def prior_confirmed_fraud(spark: SparkSession, data_dir: str, family: str = "ssn", window: int = 30) -> DataFrame:
+    """confirmed_prior_fraud_<family>_<window>: earlier window rows whose fraud had been confirmed
+    by a verdict reported before this application arrived.  Unlike prior_fraud, it ignores the
+    applications' own fraud column, so it uses only what was known at arrival."""
+    verdicts = read_table(spark, data_dir, "label_feedback")
+    return confirmed_label_counts(base_applications(spark, data_dir), verdicts, KEY_FAMILIES[family], window,
+                                  f"confirmed_prior_fraud_{family}_{window}")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _SQL_KEYS = {fam: cols for fam, cols in KEY_FAMILIES.items()}
@@ -147,12 +156,36 @@ SELECT record, CAST(CASE WHEN {nonnull} THEN day - lag(day) OVER (PARTITION BY {
 FROM base"""
 
 
+def prior_confirmed_fraud_sql(family: str = "ssn", window: int = 30) -> str:
+    keys = KEY_FAMILIES[family]
+    nonnull = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    on = " AND ".join(f"a.{k} = b.{k}" for k in keys)
+    col = f"confirmed_prior_fraud_{family}_{window}"
+    return f"""WITH {CLEAN_BASE_CTE},
+k AS (SELECT * FROM base WHERE {nonnull}),
+pairs AS (
+  SELECT a.record AS ra, a.received_at AS ta, b.record AS rb
+  FROM k a JOIN k b ON {on} AND (b.day < a.day OR (b.day = a.day AND b.record < a.record))
+       AND a.day - b.day <= {window - 1}
+),
+known AS (
+  SELECT p.ra, p.rb, f.fraud,
+         row_number() OVER (PARTITION BY p.ra, p.rb ORDER BY f.reported_at DESC, f.feedback_id DESC) AS rn
+  FROM pairs p JOIN label_feedback f ON f.record = p.rb AND f.reported_at <= p.ta
+),
+hits AS (SELECT ra, count(*) AS n FROM known WHERE rn = 1 AND fraud = 1 GROUP BY ra)
+SELECT k.record, coalesce(hits.n, 0) AS {col} FROM k LEFT JOIN hits ON hits.ra = k.record
+UNION ALL
+SELECT record, NULL AS {col} FROM base WHERE NOT ({nonnull})"""
+
+
 VELOCITY_COUNT_SQL = {fam: velocity_count_sql(fam) for fam in KEY_FAMILIES}
 VELOCITY_DISTINCT_SQL = {fam: velocity_distinct_sql(fam) for fam in KEY_FAMILIES}
 PRIOR_FRAUD_SQL = {fam: prior_fraud_sql(fam) for fam in LABEL_STEMS}
 FRAUD_PER_SQL = {fam: fraud_per_sql(fam) for fam in LABEL_STEMS}
 FULLNAME_PER_SQL = {fam: fullname_per_sql(fam) for fam in FULLNAME_STEMS}
 LAST_SEEN_SQL = {fam: last_seen_sql(fam) for fam in ("ssn", "address")}
+PRIOR_CONFIRMED_FRAUD_SQL = prior_confirmed_fraud_sql("ssn", 30)
 
 
 # ---------------------------------------------------------------- one function per job
@@ -256,3 +289,7 @@ def last_seen_ssn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_seen_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_seen(spark, data_dir, "address")
+
+
+def prior_confirmed_fraud_ssn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prior_confirmed_fraud(spark, data_dir, "ssn", 30)

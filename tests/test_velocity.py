@@ -88,3 +88,32 @@ def test_edge_rows(spark):
     assert distinct[3]["a3"] == 1          # A (rows 1, 5) and B
     assert distinct[7]["a30"] == -1        # all values null
     assert distinct[6]["a30"] == 0         # row 3 lies 30 days back, just outside; only C
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_confirmed_prior_fraud_matches_self_join(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    got = V.prior_confirmed_fraud(spark, data_dir, "ssn", 30)
+    assert frames_differ(got, duckdb_frame(V.PRIOR_CONFIRMED_FRAUD_SQL, data_dir), ["record"]) == []
+
+
+def test_confirmed_prior_fraud_uses_only_known_verdicts(spark):
+    from riskloom.operators.velocity import confirmed_label_counts
+
+    ts = dt.datetime
+    base = spark.createDataFrame([
+        # record, day, ssn, received_at: rows 1 and 2 share a day, row 3 is a day later, row 4 is 31 days later
+        (1, 100, 7, ts(2023, 4, 11, 9)),
+        (2, 100, 7, ts(2023, 4, 11, 10)),
+        (3, 101, 7, ts(2023, 4, 12, 9)),
+        (4, 130, 7, ts(2023, 5, 11, 9)),
+    ], "record long, day int, ssn long, received_at timestamp")
+    verdicts = spark.createDataFrame([
+        # feedback_id, record, fraud, reported_at: row 1 confirmed before row 2 arrived, then cleared
+        # before row 4; row 2 confirmed after row 3 arrived
+        (10, 1, 1, ts(2023, 4, 11, 9, 30)),
+        (11, 1, 0, ts(2023, 5, 1)),
+        (12, 2, 1, ts(2023, 4, 12, 12)),
+    ], "feedback_id long, record long, fraud int, reported_at timestamp")
+    got = {r["record"]: r["n"] for r in confirmed_label_counts(base, verdicts, ["ssn"], 30, "n").collect()}
+    assert got == {1: 0, 2: 1, 3: 1, 4: 0}
