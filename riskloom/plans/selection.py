@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.evaluation import two_sample_ks
+from riskloom.operators.imputation import neutralise_placeholders
 from riskloom.operators.ranking import ordered_positions
 from riskloom.operators.velocity import velocity_family
 from riskloom.session import work_path
-from riskloom.sources.tables import base_applications
+from riskloom.sources.tables import base_applications, read_table
 
 # key families bound into the feature table, in column order
 FEATURE_FAMILIES = ("ssn", "name", "address", "zip", "homephone")
@@ -54,6 +55,23 @@ def velocity_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(spark, data_dir)
 
 
+def neutralised_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with placeholder identities neutralised, for model inputs.
+
+    Rows whose ssn (homephone) is listed in ``placeholder_values`` get every
+    same_ssn_* (same_homephone_*) feature replaced by that feature's mean over
+    rows with a present, unlisted ssn (homephone); other columns are unchanged.
+    Columns: record, fraud and the 130 features as double.
+    """
+    features = feature_table(spark, data_dir)
+    keys = base_applications(spark, data_dir).select("record", "ssn", "homephone")
+    names = feature_names(features)
+    families = {key: [c for c in names if c.startswith(f"same_{key}_")] for key in ("ssn", "homephone")}
+    listed = read_table(spark, data_dir, "placeholder_values").select("field", "value")
+    neutral = neutralise_placeholders(features.join(keys, "record", "left"), families, listed)
+    return neutral.select("record", "fraud", *[F.col(c).cast("double") for c in names])
+
+
 def assign_splits(features: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """record -> split: oot for record >= floor(0.82 max record); of the other m rows exactly
     round-half-even(0.8 m) are train, chosen by a seeded uniform order (hash of seed and record)."""
