@@ -83,7 +83,7 @@ def score_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> Data
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("score") - F.col("lo")) / width) + 1, F.lit(bins))).cast("int")
-    counts = s.join(F.broadcast(rng), "model").groupBy("model", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = s.join(rng, "model").groupBy("model", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = rng.select("model", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = grid.join(counts, ["model", "bin"], "left")
     cnt = F.coalesce(F.col("count"), F.lit(0)).cast("long")
