@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import parse_dob
-from riskloom.session import work_path
+from riskloom.session import path_exists, work_path
 from riskloom.sources.base_sql import CLEAN_BASE_CTE, DOB_SQL
 from riskloom.sources.tables import base_from_raw, dedupe_records, read_table, with_parsed_dates
 
@@ -99,7 +99,7 @@ def label_feedback_upsert(spark: SparkSession, data_dir: str, table_dir: str | N
     apps = read_table(spark, data_dir, "applications")
     incoming = read_table(spark, data_dir, "label_feedback")
     hist_path = os.path.join(table_dir, "history")
-    if os.path.exists(hist_path):
+    if path_exists(spark, hist_path):
         incoming = incoming.unionByName(spark.read.parquet(hist_path))
     history = incoming.dropDuplicates(["feedback_id"])
     staged = os.path.join(table_dir, "history_next")

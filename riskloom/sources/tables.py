@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.dates import epoch_day, parse_app_date, parse_dob
-from riskloom.session import work_path
+from riskloom.session import path_exists, work_path
 
 APPLICATIONS_SCHEMA = T.StructType([
     T.StructField("record", T.LongType()),
@@ -71,7 +71,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = SCHEMAS[name]
     parquet = os.path.join(data_dir, f"{name}.parquet")
     csv = os.path.join(data_dir, f"{name}.csv")
-    if not os.path.exists(parquet) and os.path.exists(csv):
+    if not path_exists(spark, parquet) and path_exists(spark, csv):
         return spark.read.schema(schema).option("header", True).csv(csv)
     df = spark.read.parquet(parquet)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

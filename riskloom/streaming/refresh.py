@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.velocity import WINDOWS, windowed_distinct
-from riskloom.session import work_path
+from riskloom.session import path_exists, work_path
 from riskloom.sources.base_sql import CLEAN_BASE_CTE
 from riskloom.sources.tables import base_from_raw, read_table
 
@@ -47,7 +47,7 @@ def _arrival_day(ts: F.Column) -> F.Column:
 
 def _commits(spark: SparkSession, state_dir: str) -> DataFrame | None:
     path = os.path.join(state_dir, "commits")
-    return spark.read.parquet(path) if os.path.exists(path) else None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def _committed(spark: SparkSession, state_dir: str) -> int | None:
@@ -59,7 +59,7 @@ def _slices(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
     """The committed slices of ``name``; a slice left by a pass that stopped before its commit is ignored."""
     path = os.path.join(state_dir, name)
     commits = _commits(spark, state_dir)
-    if commits is None or not os.path.exists(path):
+    if commits is None or not path_exists(spark, path):
         return None
     done = F.broadcast(commits.select(F.col("last_day").alias("pass")))   # one row per committed pass
     return spark.read.parquet(path).join(done, "pass", "left_semi")
