@@ -15,14 +15,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.hashing import join_hashes, mix, word_hashes
+from riskloom.llm.hashing import join_hashes, mix, word_hashes_of
 
 BITS = 128
 
 
-def simhash(text: str | None) -> tuple[int, int]:
-    """The two signed 64-bit halves of the fingerprint of ``text``; (0, 0) without words."""
-    terms = join_hashes(word_hashes(text), 2)
+def simhash(words: np.ndarray) -> tuple[int, int]:
+    """The two signed 64-bit halves of the fingerprint of a text with these word hashes; (0, 0) without words."""
+    terms = join_hashes(words, 2)
     if not len(terms):
         return 0, 0
     hashes = np.stack((terms, mix(terms ^ np.uint64(0x5851F42D4C957F2D))), axis=1)
@@ -34,10 +34,13 @@ def simhash(text: str | None) -> tuple[int, int]:
     return high, low
 
 
-@F.pandas_udf("high long, low long")
-def fingerprint(texts: pd.Series) -> pd.DataFrame:
-    """The fingerprint of each text as two longs.  Equal texts have equal fingerprints; null is like empty."""
-    return pd.DataFrame([simhash(t) for t in texts], columns=["high", "low"])
+def fingerprint(text: str) -> Column:
+    """The fingerprint of a text column as two longs.  Equal texts have equal fingerprints; null is like empty."""
+    @F.pandas_udf("high long, low long")
+    def prints(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([simhash(words) for words in word_hashes_of(texts)], columns=["high", "low"])
+
+    return prints(text)
 
 
 def distance(a: Column, b: Column) -> Column:

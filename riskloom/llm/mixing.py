@@ -5,11 +5,13 @@ copies.  The whole part is taken as it is.  The fractional parts meet in pairs:
 random from one to the other until one of the two is a whole copy or none.  The chances are such
 that each document's expected copies stay what they were, while the words in the mix don't change.
 Groups of documents do this independently; what is left of each group meets in the next round, up
-a reduction tree, until at most one fraction is left for each source.
+a reduction tree, until at most one fraction is left for each source.  It goes to the nearer side.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +50,17 @@ def pivot(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generator) -> n
     return out
 
 
+def settle(sizes: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """Round the last fraction to the nearer side, and let smaller documents that fit make up for the words."""
+    out = np.round(copies)
+    missing = float(((copies - out) * sizes).sum())
+    for i in np.argsort(-sizes, kind="stable").tolist():
+        if copies[i] == out[i] and sizes[i] <= abs(missing) and out[i] == (missing < 0):
+            out[i] = 1 - out[i]
+            missing -= sizes[i] if out[i] else -sizes[i]
+    return out
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
     """Add the target words of each source as ``target``.
 
@@ -71,6 +84,19 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
         "target", F.least(F.col("source_size") * most, highest * F.col("weight"))).drop("weight", "rate")
 
 
+def _meet(level: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Round the chances of a group of documents of one source, on a level of the tree."""
+    def meet(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("doc_id").reset_index(drop=True)
+        rng = np.random.default_rng([level, abs(int(group["doc_id"].iloc[0]))])
+        chance = pivot(group["size"].to_numpy(), group["chance"].to_numpy(), rng)
+        if group["groups"].iloc[0] == 1:  # the root of this source's tree
+            chance = settle(group["size"].to_numpy(), chance)
+        return group.assign(chance=chance, groups=-(-group["groups"] // GROUP))
+
+    return meet
+
+
 def round_copies(docs: DataFrame) -> DataFrame:
     """Whole numbers of copies for ``docs``, near ``expected`` for each row and in words for each source.
 
@@ -85,16 +111,8 @@ def round_copies(docs: DataFrame) -> DataFrame:
     schema, level = "doc_id long, source string, size long, chance double, groups long", 0
     most_groups = rows.agg(F.max("groups")).first()[0] or 0
     while most_groups:
-        def meet(key: tuple, group: pd.DataFrame, level: int = level) -> pd.DataFrame:
-            group = group.sort_values("doc_id").reset_index(drop=True)
-            rng = np.random.default_rng([level, abs(int(group["doc_id"].iloc[0]))])
-            chance = pivot(group["size"].to_numpy(), group["chance"].to_numpy(), rng)
-            if group["groups"].iloc[0] == 1:  # the root of this source's tree
-                chance = np.where((chance > 0) & (chance < 1), rng.random() < chance, chance)
-            return group.assign(chance=chance, groups=-(-group["groups"] // GROUP))
-
         meeting = F.pmod(F.xxhash64("doc_id", F.lit(level)), F.col("groups"))
-        met = cut_lineage(left.groupBy("source", meeting.alias("meeting")).applyInPandas(meet, schema))
+        met = cut_lineage(left.groupBy("source", meeting.alias("meeting")).applyInPandas(_meet(level), schema))
         between = (F.col("chance") > 0) & (F.col("chance") < 1)
         settled = settled.union(met.where(~between).select("doc_id", F.col("chance").cast("int")))
         left, level = met.where(between), level + 1

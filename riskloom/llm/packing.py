@@ -4,24 +4,26 @@ Documents longer than a sequence are cut into full pieces and a rest.  Pieces ar
 sum-of-squares rule: keep, for each gap that open sequences have left, the number of such
 sequences, and put a piece where the sum of the squares of these numbers becomes smallest.
 That keeps many different gaps open, so that later pieces find an exact fit.
+
+Each task packs what it reads, in groups of bounded size, so tokens aren't moved between machines.
 """
 
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.taskcontext import TaskContext
 
 from riskloom.llm.tokens import WordTokenizer
-from riskloom.session import cut_lineage
 
 LENGTH = 2048
-PIECES_A_GROUP = 20_000  # packed together in one task; each group leaves a few sequences part-filled
+PIECES_A_GROUP = 20_000  # packed together; each group leaves a few sequences part-filled
+SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
 def pack_group(lengths: np.ndarray, capacity: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -50,49 +52,37 @@ def pack_group(lengths: np.ndarray, capacity: int = LENGTH) -> tuple[np.ndarray,
     return sequence, offset
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = LENGTH) -> DataFrame:
-    """Cut each text's ids plus a closing 0 into pieces: doc_id, piece, start, length, ids_crc32.
+def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH) -> DataFrame:
+    """Tokenise and pack ``docs`` (doc_id, text) into sequences of at most ``length`` tokens.
 
-    A null or empty text is the single id 0.  ``ids_crc32`` is over little-endian 32-bit ids.
+    A document is its text's ids and a closing 0; a null or empty text is the 0 alone.  Longer ones
+    are cut into full pieces and a rest.  Returns a row for each piece: doc_id, piece and start
+    (its place in the document), length, ids (little-endian 32-bit), and its sequence_id and offset.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def placed(pieces: list[tuple], group: int) -> pd.DataFrame:
+        sequence, offset = pack_group(np.array([p[3] for p in pieces], dtype=np.int64), length)
+        rows = pd.DataFrame(pieces, columns=["doc_id", "piece", "start", "length", "ids"])
+        return rows.assign(sequence_id=(group << 20) + sequence, offset=offset)
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, step = WordTokenizer(tokenizer_path), 4 * length
+        held, group = [], TaskContext.get().partitionId() << 24
         for batch in batches:
-            rows = []
             for doc_id, ids in zip(batch["doc_id"], tokenizer.id_bytes(batch["text"])):
                 ids += b"\0\0\0\0"
-                rows += [(doc_id, k, at // 4, len(ids[at:at + step]) // 4, zlib.crc32(ids[at:at + step]))
-                         for k, at in enumerate(range(0, len(ids), step))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-
-    return docs.select("doc_id", "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
-
-
-def pack_pieces(pieces: DataFrame, capacity: int = LENGTH) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces`` (doc_id, piece, length, ...), each of 1 to ``capacity`` tokens.
+                for piece, at in enumerate(range(0, len(ids), step)):
+                    held.append((doc_id, piece, at // 4, len(ids[at:at + step]) // 4, ids[at:at + step]))
+                    if len(held) == PIECES_A_GROUP:
+                        yield placed(held, group)
+                        held, group = [], group + 1
+        if held:
+            yield placed(held, group)
 
-    Pieces are dealt by hash into groups of about ``PIECES_A_GROUP``, packed independently.
-    """
-    groups = max(1, round(pieces.count() / PIECES_A_GROUP))
-
-    def place(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece"]).reset_index(drop=True)
-        sequence, offset = pack_group(rows["length"].to_numpy(), capacity)
-        return rows.assign(sequence_id=(rows["pack_group"].astype("int64") << 32) + sequence, offset=offset)
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return (pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-            .groupBy("pack_group").applyInPandas(place, f"{fields}, pack_group long, sequence_id long, offset long")
-            .drop("pack_group"))
-
-
-def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH) -> DataFrame:
-    """Tokenise and pack ``docs`` (doc_id, text); a row for each piece with its place in a sequence."""
-    return pack_pieces(cut_lineage(token_pieces(docs, tokenizer_path, length)), length)
+    return docs.select("doc_id", "text").mapInPandas(pack, SCHEMA)
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens, with the tokenizer file in $TOKENIZER_DIR."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

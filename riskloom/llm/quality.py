@@ -7,7 +7,7 @@ tail probability used to select texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.hashing import mix, word_hashes
+from riskloom.llm.hashing import mix, word_hashes_of
 
 SAMPLE_ROWS = 6000  # rated texts used to fit
 WIDTH = 1 << 18
@@ -34,17 +34,20 @@ def word_shapes(text: str) -> str:
     return kinds[np.concatenate((kinds[:1] == kinds[:1], kinds[1:] != kinds[:-1]))].tobytes().decode("ascii")
 
 
-def text_features(text: str | None) -> np.ndarray:
-    """Hashed features that ``text`` has: its words, and how common each word shape and repetition are in it."""
-    words = word_hashes(text)
-    if not len(words):
-        return np.zeros(1, dtype=np.int64)
+def features_of(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """Hashed features of each text: its words, and how common each word shape and repetition are in it."""
+    texts = [text or "" for text in texts]
     # capitals are told from small letters by a sign that lower-casing keeps
-    shapes, counts = np.unique(word_hashes(word_shapes(text).replace("A", "^")), return_counts=True)
-    repeats = np.array([np.count_nonzero(words[1:] == words[:-1])])
-    level = np.floor(np.log2(np.concatenate((counts, repeats + 0.5)) / len(words))).astype(np.int64)
-    common = np.concatenate((shapes, np.ones(1, np.uint64)))[level >= -5] ^ level[level >= -5].astype(np.uint64)
-    return np.unique((mix(np.concatenate((words, mix(common)))) >> np.uint64(30)).astype(np.int64) % WIDTH)
+    shapes_of = word_hashes_of(word_shapes(text).replace("A", "^") for text in texts)
+    for words, shapes in zip(word_hashes_of(texts), shapes_of):
+        if not len(words):
+            yield np.zeros(1, dtype=np.int64)
+            continue
+        shapes, counts = np.unique(shapes, return_counts=True)
+        repeats = np.array([np.count_nonzero(words[1:] == words[:-1])])
+        level = np.floor(np.log2(np.concatenate((counts, repeats + 0.5)) / len(words))).astype(np.int64)
+        common = np.concatenate((shapes, np.ones(1, np.uint64)))[level >= -5] ^ level[level >= -5].astype(np.uint64)
+        yield np.unique((mix(np.concatenate((words, mix(common)))) >> np.uint64(30)).astype(np.int64) % WIDTH)
 
 
 @dataclass
@@ -54,9 +57,9 @@ class OrdinalModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def tails(self, text: str | None) -> np.ndarray:
-        """Chance that the grade is at least 1, at least 2, ..."""
-        score = self.weights[text_features(text)].sum()
+    def tails(self, features: np.ndarray) -> np.ndarray:
+        """Chance that the grade of a text with these features is at least 1, at least 2, ..."""
+        score = self.weights[features].sum()
         return 1 / (1 + np.exp(np.clip(self.thresholds - score, -500, 500)))
 
 
@@ -107,7 +110,7 @@ def fit_quality_model(rated: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Ordin
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "grade": batch["grade"],
-                                "features": [text_features(t).astype("<i4").tobytes() for t in batch["text"]]})
+                                "features": [f.astype("<i4").tobytes() for f in features_of(batch["text"])]})
 
     rows = sample.mapInPandas(features, "doc_id long, grade int, features binary").toPandas().sort_values("doc_id")
     return fit_ordinal([np.frombuffer(f, "<i4").astype(np.int64) for f in rows["features"]],
@@ -123,7 +126,7 @@ def grade_texts(docs: DataFrame, model: OrdinalModel) -> DataFrame:
 
     @F.pandas_udf("expected_grade double, top_probability double")
     def grade(texts: pd.Series) -> pd.DataFrame:
-        tails = [shared.value.tails(t) for t in texts]
+        tails = [shared.value.tails(f) for f in features_of(texts)]
         return pd.DataFrame({"expected_grade": [t.sum() for t in tails], "top_probability": [t[-1] for t in tails]})
 
     graded = grade(F.col("text"))

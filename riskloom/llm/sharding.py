@@ -3,7 +3,7 @@
 Texts are hashed into a fixed number of ordered cells, so equal texts share one.  A cell is the
 atomic group.  The cells' sizes, a list of fixed length whatever the corpus, go through a
 binary search for the smallest shard capacity that a greedy left-to-right filling can keep to;
-the shards are cut there.  Cells that alone exceed a fair share get a shard of their own first.
+the shards are cut within it, as evenly as it allows.  Cells that alone exceed a fair share get a shard of their own first.
 """
 
 from __future__ import annotations
@@ -40,6 +40,25 @@ def smallest_capacity(sizes: np.ndarray, shards: int) -> int:
     return low
 
 
+def even_cuts(sizes: np.ndarray, capacity: int, shards: int) -> list[int]:
+    """Starts of the shards after the first, as near to equal parts of the total as ``capacity`` allows.
+
+    Greedy filling from the left would leave little for the last shard.  Filled from the right it gives
+    the earliest place for each cut from which the rest still fits.
+    """
+    ends, cuts, start = np.concatenate(([0], np.cumsum(sizes))), [], 0
+    earliest = sorted(len(sizes) - cut for cut in greedy_cuts(sizes[::-1], capacity))
+    earliest = [0] * (shards - 1 - len(earliest)) + earliest
+    for k, least in enumerate(earliest, 1):
+        ideal = ends[-1] * k / shards
+        at = int(np.searchsorted(ends, ideal))
+        at -= at > 0 and ideal - ends[at - 1] < ends[at] - ideal
+        most = int(np.searchsorted(ends, ends[start] + capacity, side="right")) - 1
+        start = min(max(at, least, start), most)
+        cuts.append(start)
+    return cuts
+
+
 def shard_of_cells(sizes: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each cell.  Cells above a fair share of what is left go first, each alone."""
     shard, order = np.zeros(len(sizes), dtype=np.int32), np.argsort(-sizes, kind="stable")
@@ -49,7 +68,7 @@ def shard_of_cells(sizes: np.ndarray, shards: int) -> np.ndarray:
         left -= int(sizes[order[alone]])
         alone += 1
     rest = np.sort(order[alone:])
-    cuts = greedy_cuts(sizes[rest], smallest_capacity(sizes[rest], shards - alone))
+    cuts = even_cuts(sizes[rest], smallest_capacity(sizes[rest], shards - alone), shards - alone)
     shard[rest] = alone + np.searchsorted(cuts, np.arange(len(rest)), side="right")
     return shard
 
