@@ -67,7 +67,11 @@ def shard_of_cells(sizes: np.ndarray, shards: int) -> np.ndarray:
         shard[order[alone]] = alone
         left -= int(sizes[order[alone]])
         alone += 1
-    rest = np.sort(order[alone:])
+    # in order of size, cells are dealt back and forth to as many runs as there are shards left; the
+    # runs follow each other, so the places where shards are cut have small cells around them
+    rank, runs = np.arange(len(order) - alone), shards - alone
+    run = np.where(rank // runs % 2, runs - 1 - rank % runs, rank % runs)
+    rest = order[alone:][np.argsort(run, kind="stable")]
     cuts = even_cuts(sizes[rest], smallest_capacity(sizes[rest], shards - alone), shards - alone)
     shard[rest] = alone + np.searchsorted(cuts, np.arange(len(rest)), side="right")
     return shard
