@@ -10,10 +10,10 @@ threshold.  No pair of similar texts is missed:
 3. Each point is compared with the most central point of its cells; that settles most of a group
    of near copies with one comparison for each.
 4. For what is left, shingles are hashed into groups and a point is the vector of its counts.
-   Points of one component are packed into the leaves of an R-tree.  Leaves of different
-   components that share a cell meet: the sum of the smaller coordinates of their upper corners
-   bounds the overlap of any two points in them.  Pairs that pass this bound, and then the same
-   bound for themselves, are compared exactly.
+   Points with the same centre are packed into the leaves of an R-tree.  Leaves that share a cell
+   meet: the sum of the smaller coordinates of their upper corners bounds the overlap of any two
+   points in them.  Where leaves pass this bound, their points that aren't connected yet are held
+   against the same bound, and the pairs that pass are compared exactly.
 """
 
 from __future__ import annotations
@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.hashing import mix, shingle_sets
 from riskloom.operators.components import connected_components
-from riskloom.session import cut_lineage
+from riskloom.session import cut_lineage, written
 
 PERCENT = 75  # least similarity of linked texts
 GROUPS = 512  # coordinates of a count vector
 LEAF_POINTS = 32
-LEAF_SHINGLES = 100_000  # a leaf closes at this size too, which bounds its memory
+MANY = 255  # largest count that is told from larger ones
 HEAT_CELLS = 1 << 21  # counters for repeated shingles: one byte each, whatever the corpus
 BUCKET_KEYS = 2_000_000  # shingles compared in one task
 MEMBER_BITS = 1 << 24
@@ -136,9 +136,10 @@ def _shared_cells(docs: DataFrame, heat: np.ndarray, buckets: int, percent: int)
 
 
 def _points(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles of each set in ``wanted`` (set_id, doc_id of one document that has it).
+    """The points of the documents in ``wanted`` (doc_id): set_id, size, corner (its counts) and shingles.
 
-    A table of MEMBER_BITS bits tells the workers which texts to read, so texts aren't shuffled.
+    A table of MEMBER_BITS bits tells the workers which texts to read, so that texts aren't shuffled.  A few
+    others come along, and a point may come twice; neither changes which texts are linked.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_BITS)).cast("int")
     bits = np.zeros(MEMBER_BITS, dtype=bool)
@@ -148,96 +149,131 @@ def _points(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         member = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            batch = batch[member[batch["place"].to_numpy()]]
-            sets = list(shingle_sets(batch["text"]))
+            sets = [s for s in shingle_sets(batch["text"][member[batch["place"].to_numpy()]]) if len(s)]
             yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "size": [len(s) for s in sets],
-                                "shingles": [s.tobytes() for s in sets]})
+                                "corner": [_counts(s).tobytes() for s in sets], "shingles": [s.tobytes() for s in sets]})
 
     found = docs.select("doc_id", "text", place.alias("place")).mapInPandas(
-        read, "set_id long, size long, shingles binary")
-    return cut_lineage(found.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
+        read, "set_id long, size long, corner binary, shingles binary")
+    return written(found, "points")
+
+
+def _counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each group; MANY stands for that many or more."""
+    groups = (shingles >> np.uint64(40)).astype(np.int64) % GROUPS
+    return np.minimum(np.bincount(groups, minlength=GROUPS), MANY).astype(np.uint8)
 
 
 def _leaves(points: DataFrame) -> DataFrame:
-    """Pack ``points`` (component, set_id, size, shingles) into leaves: neighbours in size within a component.
+    """Pack ``points`` (centre, component, set_id, size, corner) into leaves: neighbours with one centre.
 
-    A leaf has the upper corner of its points' count vectors, its smallest size, and its points.
+    A leaf (node) has its points' smallest size, upper corner and lowest and highest component, and the
+    points themselves.
     """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows, start, total = [], 0, 0
-            owners, sizes = batch["component"].to_numpy(), batch["size"].to_numpy()
-            for i in range(len(batch) + 1):
-                if i > start and (i == len(batch) or owners[i] != owners[start] or i - start == LEAF_POINTS
-                                  or total + sizes[i] > LEAF_SHINGLES):
+            centres, rows, start = batch["centre"].to_numpy(), [], 0
+            for i in range(1, len(batch) + 1):
+                if i == len(batch) or centres[i] != centres[start] or i - start == LEAF_POINTS:
                     page = batch.iloc[start:i]
-                    counts = [_counts(np.frombuffer(s, np.uint64)) for s in page["shingles"]]
-                    rows.append((int(page["set_id"].iloc[0]), int(owners[start]), int(page["size"].min()),
-                                 np.max(counts, axis=0).astype("<i4").tobytes(), page["set_id"].to_numpy("<i8"),
-                                 page["size"].to_numpy("<i8").tobytes(), b"".join(page["shingles"])))
-                    start, total = i, 0
-                total += int(sizes[i]) if i < len(batch) else 0
-            yield pd.DataFrame(rows, columns=["leaf", "component", "least", "corner", "names", "sizes", "shingles"])
+                    corners = b"".join(page["corner"])
+                    upper = np.frombuffer(corners, np.uint8).reshape(-1, GROUPS).max(axis=0)
+                    rows.append((int(page["set_id"].min()), int(page["size"].min()), upper.tobytes(),
+                                 int(page["component"].min()), int(page["component"].max()), page["set_id"].to_numpy(),
+                                 page["component"].to_numpy(), page["size"].to_numpy(), corners))
+                    start = i
+            yield pd.DataFrame(rows, columns=["node", "size", "corner", "low", "high", "names", "owners", "sizes", "corners"])
 
-    ordered = points.repartitionByRange("component", "size", "set_id").sortWithinPartitions("component", "size", "set_id")
-    return cut_lineage(ordered.select("component", "set_id", "size", "shingles").mapInPandas(
-        pack, "leaf long, component long, least long, corner binary, names array<long>, sizes binary, shingles binary"))
-
-
-def _counts(shingles: np.ndarray) -> np.ndarray:
-    """How many shingles fall into each group."""
-    return np.bincount((shingles >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS)
+    order = ("centre", "component", "size", "set_id")
+    return written(points.select(*order, "corner").dropDuplicates(["set_id"]).repartitionByRange(*order)
+                   .sortWithinPartitions(*order).mapInPandas(
+        pack, "node long, size long, corner binary, low long, high long, names array<long>, owners array<long>, "
+              "sizes array<long>, corners binary"), "leaves")
 
 
-def _sets(names: np.ndarray, sizes: bytes, shingles: bytes) -> list[tuple[int, np.ndarray]]:
-    ends = np.cumsum(np.frombuffer(sizes, "<i8"))
-    return list(zip(names.tolist(), np.split(np.frombuffer(shingles, np.uint64), ends[:-1])))
+def _most_common(corners: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The largest overlap that sets with these counts can have: the sum of the smaller coordinates."""
+    least = np.minimum(corners, others)
+    return np.where((least == MANY).any(axis=-1), np.inf, least.sum(axis=-1))
 
 
-def _compare(pairs: DataFrame, leaves: DataFrame, percent: int) -> DataFrame:
-    """Linked points (a, b) of the leaves in each of ``pairs`` (one, other: leaf)."""
+def _close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (one, other: node) that could hold similar points, by the bound on their overlap."""
     def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                one, other = (np.stack([np.frombuffer(x, "<i4") for x in batch[c]]) for c in ("corner1", "corner2"))
-                needed = least_overlap(batch["least1"].to_numpy() + batch["least2"].to_numpy(), percent)
-                yield batch.loc[np.minimum(one, other).sum(axis=1) >= needed, ["one", "other"]]
+                most = _most_common(*(np.stack([np.frombuffer(x, np.uint8) for x in batch[c]]) for c in ("corner1", "corner2")))
+                needed = least_overlap(batch["size1"].to_numpy() + batch["size2"].to_numpy(), percent)
+                yield batch.loc[most >= needed, ["one", "other"]]
 
+    one, other = (nodes.select(F.col("node").alias(name), F.col("size").alias(f"size{k}"), F.col("corner").alias(f"corner{k}"))
+                  for k, name in ((1, "one"), (2, "other")))
+    return pairs.join(one, "one").join(other, "other").mapInPandas(bound, "one long, other long")
+
+
+def _linked(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (one, other: set_id) that are similar, by the bound and then exactly: a, b."""
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            links = []
-            for row in batch.itertuples(index=False):
-                second = [(b, t, _counts(t)) for b, t in _sets(row.names2, row.sizes2, row.shingles2)]
-                for a, s in _sets(row.names1, row.sizes1, row.shingles1):
-                    counts = _counts(s)
-                    for b, t, others in second:
-                        needed = int(least_overlap(np.int64(len(s) + len(t)), percent))
-                        if min(len(s), len(t)) >= needed and np.minimum(counts, others).sum() >= needed:
-                            at = np.searchsorted(t, s)
-                            if np.count_nonzero(t[np.minimum(at, len(t) - 1)] == s) >= needed:
-                                links.append((a, b))
-            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-    def side(number: int, key: str, columns: tuple[str, ...]) -> DataFrame:
-        return leaves.select(F.col("leaf").alias(key), *[F.col(c).alias(f"{c}{number}") for c in columns])
-
-    corner, page = ("corner", "least"), ("names", "sizes", "shingles")
-    close = (pairs.join(side(1, "one", corner), "one").join(side(2, "other", corner), "other")
-             .mapInPandas(bound, "one long, other long"))
-    return (close.join(side(1, "one", page), "one").join(side(2, "other", page), "other")
-            .drop("one", "other").mapInPandas(verify, "a long, b long"))
-
-
-def _central_pairs(cells: DataFrame) -> DataFrame:
-    """Each point with the most central point of its cells: one, other.
+            similar = []
+            for first, second in zip(batch["shingles1"], batch["shingles2"]):
+                s, t = np.frombuffer(first, np.uint64), np.frombuffer(second, np.uint64)
+                common = np.count_nonzero(t[np.minimum(np.searchsorted(t, s), len(t) - 1)] == s)
+                similar.append(common >= least_overlap(len(s) + len(t), percent))
+            yield batch.loc[np.array(similar, dtype=bool), ["a", "b"]]
+
+    close = _close(pairs, points.withColumnRenamed("set_id", "node"), percent)
+    one, other = (points.select(F.col("set_id").alias(name), F.col("shingles").alias(f"shingles{k}"))
+                  for k, name in ((1, "a"), (2, "b")))
+    return cut_lineage(close.toDF("a", "b").join(one, "a").join(other, "b").mapInPandas(verify, "a long, b long"))
+
+
+def _centres(cells: DataFrame) -> DataFrame:
+    """The most central point among those that share a cell with each point: set_id, centre.
 
     Central is a point that shares most cells; among a point's cells, the one named most often counts.
     """
     share = cells.groupBy("set_id").agg(F.count("*").alias("cells"))
     centres = cells.join(share, "set_id").groupBy("cell").agg(F.max(F.struct("cells", "set_id"))["set_id"].alias("centre"))
-    votes = cells.join(centres, "cell").where("set_id != centre").groupBy("set_id", "centre").count()
-    return votes.groupBy("set_id").agg(F.max(F.struct("count", "centre"))["centre"].alias("other")).select(
-        F.col("set_id").alias("one"), "other")
+    votes = cells.join(centres, "cell").groupBy("set_id", "centre").count()
+    return cut_lineage(votes.groupBy("set_id").agg(F.max(F.struct("count", "centre"))["centre"].alias("centre")))
+
+
+def _open_pairs(cells: DataFrame, points: DataFrame, centres: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Pairs of points that share a cell, aren't connected by ``links``, and pass the bound: one, other."""
+    owners = connected_components(links).select(F.col("node").alias("set_id"), "component")
+    placed = centres.join(owners, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    leaves = _leaves(points.join(placed, "set_id"))
+    leaf_of = leaves.select("node", "low", "high", F.explode("names").alias("set_id"))
+    held = cells.join(leaf_of, "set_id").select("cell", "node", "low", "high").distinct()
+    # cells that hold the same leaves count once, and those of one component not at all
+    several = (held.groupBy("cell").agg(F.sum(F.xxhash64("node") % (1 << 40)).alias("leaves"), F.min("low").alias("least"),
+                                        F.max("high").alias("most")).where("least < most")
+               .groupBy("leaves").agg(F.min("cell").alias("cell")).select("cell"))
+    held = cut_lineage(held.join(several, "cell"))
+    one, other = held.toDF("cell", "one", "low1", "high1"), held.toDF("cell", "other", "low2", "high2")
+    meeting = (one.join(other, "cell").where("one <= other and (low1 < high1 or low2 < high2 or low1 != low2)")
+               .select("one", "other").distinct())
+
+    def open_leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.empty((2, 0), np.int64)]
+            for row in batch.itertuples(index=False):
+                first, second = (np.frombuffer(c, np.uint8).reshape(-1, GROUPS) for c in (row.corners1, row.corners2))
+                needed = least_overlap(row.sizes1[:, None] + row.sizes2[None, :], percent)
+                fits = np.minimum(row.sizes1[:, None], row.sizes2[None, :]) >= needed
+                fits &= row.owners1[:, None] != row.owners2[None, :]
+                for i in np.flatnonzero(fits.any(axis=1)):
+                    j = np.flatnonzero(fits[i])
+                    j = j[_most_common(first[i], second[j]) >= needed[i, j]]
+                    found.append(np.stack((np.full(len(j), row.names1[i]), row.names2[j])))
+            yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["one", "other"])
+
+    def inside(name: str, k: int) -> DataFrame:
+        return leaves.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}{k}") for c in ("names", "owners", "sizes", "corners")])
+
+    return (_close(meeting, leaves, percent).join(inside("one", 1), "one").join(inside("other", 2), "other")
+            .mapInPandas(open_leaves, "one long, other long"))
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -255,22 +291,10 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.max("size").alias("size"))
     keys = profiles.agg(F.sum(F.floor(F.col("size") * (100 - percent) / 100) + 1)).first()[0] or 0
     cells = _shared_cells(docs, _heat(profiles), 1 + keys // BUCKET_KEYS, percent)
-    points = _points(docs, first.join(cells.select("set_id").distinct(), "set_id"))
-
-    single = _leaves(points.withColumn("component", F.col("set_id")))
-    links = cut_lineage(_compare(_central_pairs(cells), single, percent))
-    owners = connected_components(links).select(F.col("node").alias("set_id"), "component")
-
-    placed = cut_lineage(points.select("set_id").join(owners, "set_id", "left")
-                         .select("set_id", F.coalesce("component", "set_id").alias("component")))
-    open_cells = (cells.join(placed, "set_id").groupBy("cell")
-                  .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("cell"))
-    leaves = _leaves(points.join(placed, "set_id"))
-    members = leaves.select("leaf", "component", F.explode("names").alias("set_id"))
-    held = cut_lineage(cells.join(open_cells, "cell").join(members, "set_id").select("cell", "leaf", "component").distinct())
-    one, other = held.toDF("cell", "one", "from"), held.toDF("cell", "other", "to")
-    meeting = one.join(other, "cell").where(F.col("from") < F.col("to")).select("one", "other").distinct()
-    links = links.union(_compare(meeting, leaves, percent))
+    points = _points(docs, first.join(cells.select("set_id").distinct(), "set_id").select("doc_id"))
+    centres = _centres(cells)
+    links = _linked(centres.where("set_id != centre").toDF("one", "other"), points, percent)
+    links = links.union(_linked(_open_pairs(cells, points, centres, links, percent), points, percent))
 
     owners = connected_components(links).select(F.col("node").alias("set_id"), "component")
     named = first.join(owners, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
