@@ -35,7 +35,7 @@ LEAF_POINTS = 32
 MANY = 255  # largest count that is told from larger ones
 HEAT_CELLS = 1 << 21  # counters for repeated shingles: one byte each, whatever the corpus
 BUCKET_KEYS = 2_000_000  # shingles compared in one task
-MEMBER_BITS = 1 << 24
+MEMBER_BITS = 1 << 24  # a table of so many bits says which documents to read again
 
 
 def least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -77,14 +77,27 @@ def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "cells": [_heat_cell(keys[first[seen > 1]]), *nothing], "seen": [seen[seen > 1].astype(np.int32), *nothing]})
 
 
+def _byte_table(values: DataFrame, length: int) -> np.ndarray:
+    """``values`` (place, value: 0 to 255) as an array of ``length`` bytes, put together in blocks by the workers."""
+    block = 1 << 12
+
+    def fill(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        part = np.zeros(block, dtype=np.uint8)
+        part[rows["place"].to_numpy() % block] = rows["value"]
+        return pd.DataFrame({"block": [key[0]], "part": [part.tobytes()]})
+
+    table = np.zeros((length // block, block), dtype=np.uint8)
+    blocks = values.groupBy(F.expr(f"CAST(place DIV {block} AS INT)").alias("block")).applyInPandas(fill, "block int, part binary")
+    for number, part in blocks.collect():
+        table[number] = np.frombuffer(part, np.uint8)
+    return table.ravel()
+
+
 def _heat(profiles: DataFrame) -> np.ndarray:
     """For each of HEAT_CELLS groups of shingles, the number of bits of its count of repeated shingles."""
     counts = (profiles.where(F.size("cells") > 0).select(F.explode(F.arrays_zip("cells", "seen")).alias("x"))
-              .groupBy("x.cells").agg(F.sum("x.seen").alias("seen"))
-              .select("cells", F.ceil(F.log2("seen")).cast("byte").alias("heat"))).toPandas()
-    heat = np.zeros(HEAT_CELLS, dtype=np.uint8)
-    heat[counts["cells"].to_numpy(dtype=np.int64)] = counts["heat"]
-    return heat
+              .groupBy(F.col("x.cells").alias("place")).agg(F.ceil(F.log2(F.sum("x.seen"))).cast("int").alias("value")))
+    return _byte_table(counts, HEAT_CELLS)
 
 
 def _first_shingles(shingles: np.ndarray, heat: np.ndarray, percent: int) -> np.ndarray:
@@ -142,9 +155,8 @@ def _points(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     others come along, and a point may come twice; neither changes which texts are linked.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_BITS)).cast("int")
-    bits = np.zeros(MEMBER_BITS, dtype=bool)
-    bits[wanted.select(place.alias("place")).distinct().toPandas()["place"].to_numpy(dtype=np.int64)] = True
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    members = _byte_table(wanted.select(place.alias("place"), F.lit(1).alias("value")), MEMBER_BITS)
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(members))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         member = np.unpackbits(shared.value).astype(bool)
