@@ -18,7 +18,7 @@ threshold.  No pair of similar texts is missed:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -68,13 +68,14 @@ def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             names.append(set_id(shingles) if len(shingles) else None)
             sizes.append(len(shingles))
             distinct.setdefault(names[-1], shingles)
-        keys = np.sort(np.concatenate(list(distinct.values())))
-        first = np.flatnonzero(np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1])))
-        seen = np.diff(np.append(first, len(keys)))
+        keys = np.concatenate(list(distinct.values()))
+        distinct.clear()
+        keys.sort()
+        repeated, seen = np.unique(keys[1:][keys[1:] == keys[:-1]], return_counts=True)
         nothing = [np.empty(0, np.int32)] * (len(batch) - 1)
         yield pd.DataFrame({
             "doc_id": batch["doc_id"], "set_id": pd.array(names, dtype="Int64"), "size": sizes,
-            "cells": [_heat_cell(keys[first[seen > 1]]), *nothing], "seen": [seen[seen > 1].astype(np.int32), *nothing]})
+            "cells": [_heat_cell(repeated), *nothing], "seen": [seen.astype(np.int32) + 1, *nothing]})
 
 
 def _byte_table(values: DataFrame, length: int) -> np.ndarray:
@@ -148,8 +149,8 @@ def _shared_cells(docs: DataFrame, heat: np.ndarray, buckets: int, percent: int)
     return cut_lineage(dealt.groupBy("bucket").applyInPandas(meet, "cell long, set_id long"))
 
 
-def _points(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The points of the documents in ``wanted`` (doc_id): set_id, size, corner (its counts) and shingles.
+def _sets_of(docs: DataFrame, wanted: DataFrame, name: str, content: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The points of the documents in ``wanted`` (doc_id): set_id, size and what ``content`` makes of the shingles.
 
     A table of MEMBER_BITS bits tells the workers which texts to read, so that texts aren't shuffled.  A few
     others come along, and a point may come twice; neither changes which texts are linked.
@@ -159,15 +160,15 @@ def _points(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(members))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        member = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            sets = [s for s in shingle_sets(batch["text"][member[batch["place"].to_numpy()]]) if len(s)]
+            place = batch["place"].to_numpy()
+            member = shared.value[place >> 3] >> (7 - (place & 7)) & 1 == 1
+            sets = [s for s in shingle_sets(batch["text"][member]) if len(s)]
             yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "size": [len(s) for s in sets],
-                                "corner": [_counts(s).tobytes() for s in sets], "shingles": [s.tobytes() for s in sets]})
+                                "content": [content(s).tobytes() for s in sets]})
 
-    found = docs.select("doc_id", "text", place.alias("place")).mapInPandas(
-        read, "set_id long, size long, corner binary, shingles binary")
-    return written(found, "points")
+    found = docs.select("doc_id", "text", place.alias("place")).mapInPandas(read, "set_id long, size long, content binary")
+    return written(found.withColumnRenamed("content", name), name)
 
 
 def _counts(shingles: np.ndarray) -> np.ndarray:
@@ -223,21 +224,26 @@ def _close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "one").join(other, "other").mapInPandas(bound, "one long, other long")
 
 
-def _linked(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (one, other: set_id) that are similar, by the bound and then exactly: a, b."""
+def _linked(pairs: DataFrame, points: DataFrame, docs: DataFrame, first: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (one, other: set_id) that are similar, by the bound and then exactly: a, b.
+
+    ``first`` has a doc_id for each set_id; the texts of pairs that pass the bound are read again.
+    """
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             similar = []
-            for first, second in zip(batch["shingles1"], batch["shingles2"]):
-                s, t = np.frombuffer(first, np.uint64), np.frombuffer(second, np.uint64)
+            for one, other in zip(batch["shingles1"], batch["shingles2"]):
+                s, t = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
                 common = np.count_nonzero(t[np.minimum(np.searchsorted(t, s), len(t) - 1)] == s)
                 similar.append(common >= least_overlap(len(s) + len(t), percent))
             yield batch.loc[np.array(similar, dtype=bool), ["a", "b"]]
 
-    close = _close(pairs, points.withColumnRenamed("set_id", "node"), percent)
-    one, other = (points.select(F.col("set_id").alias(name), F.col("shingles").alias(f"shingles{k}"))
+    close = cut_lineage(_close(pairs, points.withColumnRenamed("set_id", "node"), percent).toDF("a", "b").distinct())
+    needed = close.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = _sets_of(docs, first.join(needed, "set_id").select("doc_id"), "shingles", lambda s: s)
+    one, other = (sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"shingles{k}"))
                   for k, name in ((1, "a"), (2, "b")))
-    return cut_lineage(close.toDF("a", "b").join(one, "a").join(other, "b").mapInPandas(verify, "a long, b long"))
+    return cut_lineage(close.join(one, "a").join(other, "b").mapInPandas(verify, "a long, b long"))
 
 
 def _centres(cells: DataFrame) -> DataFrame:
@@ -299,14 +305,13 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = cut_lineage(docs.mapInPandas(
         _profile, "doc_id long, set_id long, size long, cells array<int>, seen array<int>"))
-    first = profiles.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.max("size").alias("size"))
+    first = cut_lineage(profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
     keys = profiles.agg(F.sum(F.floor(F.col("size") * (100 - percent) / 100) + 1)).first()[0] or 0
     cells = _shared_cells(docs, _heat(profiles), 1 + keys // BUCKET_KEYS, percent)
-    points = _points(docs, first.join(cells.select("set_id").distinct(), "set_id").select("doc_id"))
+    points = _sets_of(docs, first.join(cells.select("set_id").distinct(), "set_id").select("doc_id"), "corner", _counts)
     centres = _centres(cells)
-    links = _linked(centres.where("set_id != centre").toDF("one", "other"), points, percent)
-    links = links.union(_linked(_open_pairs(cells, points, centres, links, percent), points, percent))
+    links = _linked(centres.where("set_id != centre").toDF("one", "other"), points, docs, first, percent)
+    links = links.union(_linked(_open_pairs(cells, points, centres, links, percent), points, docs, first, percent))
 
     owners = connected_components(links).select(F.col("node").alias("set_id"), "component")
     named = first.join(owners, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
