@@ -26,6 +26,7 @@ SAMPLE_DOCS = 20_000  # texts searched for windows to fit the weights
 MOST_ATOMS = 24  # longest span the field considers
 MOST_REACH = 64  # characters a window extends beyond an at-sign
 WIDTH = 1 << 12  # hashed features
+UNSEEN = -1.0  # prior weight of a feature: what the examples never had speaks against a span
 
 SPAN = "array<struct<kind: string, start: int, end: int>>"
 
@@ -176,13 +177,13 @@ def fit_span_model(examples: list[tuple[str, list[Span]]], steps: int = 120, rid
             rows.append((w, start, end, *features))
             gold.append(right.get((start, end), -1))
     if not rows:
-        return SpanModel(np.zeros((WIDTH, len(KINDS))))
+        return SpanModel(np.full((WIDTH, len(KINDS)), UNSEEN))
     table, gold = np.array(rows), np.array(gold)
     w, start, end, features = table[:, 0], table[:, 1], table[:, 2], table[:, 3:]
     target = (gold[:, None] == np.arange(len(KINDS))).astype(float)
     last = int(end.max())
     by_end, by_start = ([np.flatnonzero(x == t) for t in range(last + 1)] for x in (end, start))
-    weights, speed = np.zeros((WIDTH, len(KINDS))), np.zeros((WIDTH, len(KINDS)))
+    weights, speed = np.full((WIDTH, len(KINDS)), UNSEEN), np.zeros((WIDTH, len(KINDS)))
     for _ in range(steps):
         chance = np.exp(np.clip(weights[features].sum(axis=1), -30, 30))
         total = chance.sum(axis=1)
@@ -197,7 +198,7 @@ def fit_span_model(examples: list[tuple[str, list[Span]]], steps: int = 120, rid
         pull = np.stack([np.bincount(features.ravel(), np.repeat((target - likely)[:, k], features.shape[1]), WIDTH)
                          for k in range(len(KINDS))], axis=1)
         speed = 0.9 * speed + 2.0 * (pull / np.sqrt(len(examples) * (1 + np.bincount(features.ravel(), minlength=WIDTH)))[:, None]
-                                     - ridge * weights)
+                                     - ridge * (weights - UNSEEN))
         weights = weights + speed
     return SpanModel(weights)
 
@@ -231,7 +232,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Add ``rule_spans`` and ``spans`` to ``docs``: personal data in the whole ``text``, as kind, start and end.
 
     Positions count code points; ends are exclusive.  ``spans`` has all that the rules find and what the
-    model adds where they find nothing, by start.  A null text is like an empty one: no spans.
+    model adds where they find nothing.  A null text is like an empty one: no spans.  Columns of these
+    names in ``docs`` are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -246,10 +248,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
                           if all(e <= a or b <= s for _, a, b in sure)])
         return pd.DataFrame({"rules": rules, "added": added})
 
-    # both columns come from one call
-    found = docs.withColumn("found", F.explode(F.array(find(F.col("text")))))
-    return found.select(*[F.col(f"`{c}`") for c in docs.columns], F.col("found.rules").alias("rule_spans"),
-                        F.concat("found.rules", "found.added").alias("spans"))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("rule_spans", "spans")]
+    return (docs.select(F.struct(*kept).alias("row"), find("text").alias("found"))
+            .select("row.*", F.col("found.rules").alias("rule_spans"), F.concat("found.rules", "found.added").alias("spans")))
 
 
 def as_text(spans: str) -> Column:

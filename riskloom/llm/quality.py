@@ -120,7 +120,8 @@ def fit_quality_model(rated: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Ordin
 def grade_texts(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """Add expected_grade and top_probability, the chance of the highest grade, to ``docs``.
 
-    Null and empty texts are graded like each other, as texts without any word.
+    Null and empty texts are graded like each other, as texts without any word.  Columns of these names
+    in ``docs`` are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -129,9 +130,8 @@ def grade_texts(docs: DataFrame, model: OrdinalModel) -> DataFrame:
         tails = [shared.value.tails(f) for f in features_of(texts)]
         return pd.DataFrame({"expected_grade": [t.sum() for t in tails], "top_probability": [t[-1] for t in tails]})
 
-    graded = grade(F.col("text"))
-    return docs.withColumn("graded", graded).select(
-        *[F.col(f"`{c}`") for c in docs.columns], "graded.expected_grade", "graded.top_probability")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("expected_grade", "top_probability")]
+    return docs.select(F.struct(*kept).alias("row"), grade("text").alias("grade")).select("row.*", "grade.*")
 
 
 def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
