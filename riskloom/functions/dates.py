@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # application date: m/d/yyyy, month and day one or two digits, four-digit year
-APP_DATE_SHAPE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+APP_DATE_SHAPE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 # date of birth: m/d/yy, year one or two digits read as 1900 + yy
-DOB_SHAPE = r"^(\d{1,2})/(\d{1,2})/(\d{1,2})$"
+DOB_SHAPE = r"^(\d{1,2})/(\d{1,2})/(\d{1,2})\z"
 
 
 def _parts_to_date(text: Column, shape: str, year_offset: int) -> Column:

@@ -18,7 +18,7 @@ from riskloom.operators.imputation import neutralise_placeholders
 from riskloom.operators.ranking import ordered_positions
 from riskloom.operators.velocity import velocity_family
 from riskloom.session import work_path
-from riskloom.sources.tables import base_applications, read_table
+from riskloom.sources.tables import base_applications, read_table, table_version
 
 # key families bound into the feature table, in column order
 FEATURE_FAMILIES = ("ssn", "name", "address", "zip", "homephone")
@@ -38,7 +38,7 @@ def build_feature_table(base: DataFrame) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, table_version(spark, data_dir))
     path = _FEATURE_TABLES.get(key)
     if path is None:
         path = work_path(spark, "velocity-features")
@@ -91,7 +91,7 @@ _SPLITS: dict[tuple[str, str], str] = {}
 
 
 def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, table_version(spark, data_dir))
     path = _SPLITS.get(key)
     if path is None:
         path = work_path(spark, "splits")
@@ -169,7 +169,7 @@ _SELECTED: dict[tuple[str, str], list[str]] = {}
 
 def selected_features(spark: SparkSession, data_dir: str) -> list[str]:
     """The 30 selected feature names in rank order (a short name list held on the driver)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, table_version(spark, data_dir))
     if key not in _SELECTED:
         kept = ks_feature_selection(spark, data_dir)
         _SELECTED[key] = [r["feature"] for r in kept.where("selected").orderBy("rank").collect()]

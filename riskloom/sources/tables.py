@@ -103,13 +103,23 @@ def base_from_raw(raw: DataFrame) -> DataFrame:
     )
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str = "applications") -> str:
+    """A text that changes when files of a table are added, removed or rewritten; keys what is kept for a session."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, f"{name}.parquet"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return data_dir
+    files = [fs.getFileStatus(path), *fs.listStatus(path)]
+    return f"{fs.resolvePath(path)} {[(f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files]}"
+
+
 _CLEAN_BASES: dict[tuple[str, str], str] = {}
 
 
 def base_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned base of ``data_dir``, written once per session to the shared
+    """The cleaned base of ``data_dir``, written once per session and state of the table to the shared
     checkpoint folder and read back (columnar, pruned) by every job after."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, table_version(spark, data_dir))
     path = _CLEAN_BASES.get(key)
     if path is None:
         path = work_path(spark, "clean-base")

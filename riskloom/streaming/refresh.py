@@ -61,8 +61,8 @@ def _slices(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
     commits = _commits(spark, state_dir)
     if commits is None or not path_exists(spark, path):
         return None
-    done = F.broadcast(commits.select(F.col("last_day").alias("pass")))   # one row per committed pass
-    return spark.read.parquet(path).join(done, "pass", "left_semi")
+    done = [f"{path}/pass={r['last_day']}" for r in commits.select("last_day").collect()]   # one small row per pass
+    return spark.read.option("basePath", path).parquet(*done)
 
 
 def _features_of(rows: DataFrame) -> DataFrame:

@@ -37,3 +37,16 @@ def test_uncommitted_slice_is_ignored(spark, data_root):
     shutil.rmtree(f"{state}/commits")
     got = R.refresh_features(spark, apps, state, days_per_pass=90)
     assert frames_differ(got, duckdb_frame(R.SSN_FEATURES_SQL, data_dir), ["record"]) == []
+
+
+def test_second_pass_stopped_before_its_commit_is_done_again(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    state = work_path(spark, "refresh-second")
+    apps = R.read_table(spark, data_dir, "applications")
+    days = sorted(r["d"] for r in apps.select(R._arrival_day(apps["received_at"]).alias("d")).distinct().collect())
+    R.refresh_pass(spark, apps, state, days[0], days[39])
+    R.refresh_pass(spark, apps, state, days[39] + 1, days[79])
+    shutil.rmtree(f"{state}/commits/pass={days[79]}")
+    shutil.rmtree(f"{state}/features/pass={days[79]}")
+    got = R.refresh_features(spark, apps, state, days_per_pass=40)
+    assert frames_differ(got, duckdb_frame(R.SSN_FEATURES_SQL, data_dir), ["record"]) == []
