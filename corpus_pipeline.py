@@ -38,8 +38,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their weights at the same number of words."""
-    copies = mixing.mix_sources(docs, SOURCE_WEIGHTS, share=1.0).where("copies > 0").select("doc_id", "copies")
+    """Repeat or leave out documents so that sources meet their weights at one and a half times the words."""
+    copies = mixing.mix_sources(docs, SOURCE_WEIGHTS).where("copies > 0").select("doc_id", "copies")
     return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select(*COLUMNS))
 

@@ -3,6 +3,7 @@
 import os
 import random
 
+import corpus_pipeline
 import numpy as np
 from pyspark.sql import functions as F
 from riskloom.llm import fingerprints, language_id, mixing, packing, quality, sharding, topk
@@ -106,3 +107,11 @@ def test_top_k_matches_brute_force(spark):
     for q in (i for i in known if i % 20 == 0):
         assert got[q] == sorted(((i, int(v @ known[q])) for i, v in known.items() if i != q), key=lambda x: (-x[1], x[0]))[:5]
     assert topk.top_k(vectors.where(NONE), F.col("vec_id") % 20 == 0, 5).count() == 0
+
+
+def test_pipeline_mixes_to_one_and_a_half_times_the_words(spark):
+    rows = [(i, made_up_text(i, 20 + i % 30), "en", f"s{i % 3}", 0) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    words = F.sum(F.size(F.split("text", " ")))
+    assert abs(mixed.agg(words).first()[0] / docs.agg(words).first()[0] - 1.5) < 0.01
