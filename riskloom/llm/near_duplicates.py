@@ -14,6 +14,8 @@ threshold.  No pair of similar texts is missed:
    meet: the sum of the smaller coordinates of their upper corners bounds the overlap of any two
    points in them.  Where leaves pass this bound, their points that aren't connected yet are held
    against the same bound, and the pairs that pass are compared exactly.
+5. That connects all similar texts, but leaves out most links of large groups.  To count them, the
+   points of each component are packed into pages, and the pages are compared as matrices.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ MANY = 255  # largest count that is told from larger ones
 HEAT_CELLS = 1 << 21  # counters for repeated shingles: one byte each, whatever the corpus
 BUCKET_KEYS = 2_000_000  # shingles compared in one task
 MEMBER_BITS = 1 << 24  # a table of so many bits says which documents to read again
+PAGE_POINTS = 256
+PAGE_SHINGLES = 1 << 17  # a page ends before its sets have more, unless it has a single one
+COLUMNS = 1 << 13  # shingles that are compared at a time
 
 
 def least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -294,18 +299,95 @@ def _open_pairs(cells: DataFrame, points: DataFrame, centres: DataFrame, links:
             .mapInPandas(open_leaves, "one long, other long"))
 
 
+def _pages(points: DataFrame) -> DataFrame:
+    """Pack ``points`` (component, size, set_id, copies, shingles) into pages: neighbours by size in one component."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            component, size, names, copies = (batch[c].to_numpy() for c in ("component", "size", "set_id", "copies"))
+            shingles, rows, start, held = batch["shingles"].to_numpy(), [], 0, 0
+            for i in range(len(batch) + 1):
+                if i > start and (i == len(batch) or component[i] != component[start] or i - start == PAGE_POINTS
+                                  or held + size[i] > PAGE_SHINGLES):
+                    rows.append((names[start], component[start], size[start], size[i - 1], names[start:i], copies[start:i],
+                                 size[start:i], b"".join(shingles[start:i])))
+                    start, held = i, 0
+                held += size[i] if i < len(batch) else 0
+            yield pd.DataFrame(rows, columns=["page", "component", "least", "most", "names", "copies", "sizes", "shingles"])
+
+    order = ("component", "size", "set_id")
+    return written(points.select(*order, "copies", "shingles").repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+        pack, "page long, component long, least long, most long, names array<long>, copies array<long>, "
+              "sizes array<long>, shingles binary"), "pages")
+
+
+def _overlaps(one: np.ndarray, sizes1: np.ndarray, other: np.ndarray, sizes2: np.ndarray) -> np.ndarray:
+    """How many shingles each set of a page shares with each of another; a page has its sets' shingles in a row."""
+    def held(shingles: np.ndarray, sizes: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(columns, shingles), len(columns) - 1)
+        there = columns[at] == shingles
+        matrix = np.zeros((len(sizes), len(columns)), dtype=np.float32)
+        matrix[np.repeat(np.arange(len(sizes)), sizes)[there], at[there]] = 1
+        return matrix
+
+    common, total = np.intersect1d(one, other), np.zeros((len(sizes1), len(sizes2)), dtype=np.int64)
+    for start in range(0, len(common), COLUMNS):
+        columns = common[start:start + COLUMNS]
+        total += (held(one, sizes1, columns) @ held(other, sizes2, columns).T).astype(np.int64)
+    return total
+
+
+def _link_counts(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The number of documents with another set that each point is linked with: set_id, links.
+
+    ``members`` (set_id, doc_id, size, copies, component) has all points that are linked with any.
+    Links are summed where they are found, so that a large group doesn't make a row for each pair.
+    """
+    sets = _sets_of(docs, members.select("doc_id"), "shingles", lambda s: s).select("set_id", "shingles")
+    pages = _pages(members.join(sets, "set_id").dropDuplicates(["set_id"]))
+    one, other = (pages.select("component", F.col("page").alias(name), F.col("least").alias(f"least{k}"), F.col("most").alias(f"most{k}"))
+                  for k, name in ((1, "one"), (2, "other")))
+    meeting = one.join(other, "component").where(
+        f"one <= other and 100 * most1 >= {percent} * least2 and 100 * most2 >= {percent} * least1").select("one", "other")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, links = {}, {}
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                linked = _overlaps(np.frombuffer(row.shingles1, np.uint64), row.sizes1, np.frombuffer(row.shingles2, np.uint64),
+                                   row.sizes2) >= least_overlap(row.sizes1[:, None] + row.sizes2[None, :], percent)
+                if row.one == row.other:
+                    np.fill_diagonal(linked, False)
+                else:
+                    names[row.other] = row.names2
+                    links[row.other] = links.get(row.other, 0) + row.copies1 @ linked
+                names[row.one] = row.names1
+                links[row.one] = links.get(row.one, 0) + linked @ row.copies2
+        if names:
+            yield pd.DataFrame({"set_id": np.concatenate(list(names.values())),
+                                "links": np.concatenate([links[page] for page in names])})
+
+    def inside(name: str, k: int) -> DataFrame:
+        return pages.select(F.col("page").alias(name), *[F.col(c).alias(f"{c}{k}") for c in ("names", "copies", "sizes", "shingles")])
+
+    counted = meeting.join(inside("one", 1), "one").join(inside("other", 2), "other").mapInPandas(count, "set_id long, links long")
+    return cut_lineage(counted.groupBy("set_id").agg(F.sum("links").alias("links")))
+
+
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Components of similar texts among ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
+    """Components of similar texts among ``docs`` (doc_id, text): doc_id, n_shingles, component_id, n_links.
 
     Texts are linked when 100 * intersection >= ``percent`` * union of their shingle sets.  A text of
     fewer than five words has one shingle, the whole sequence.  Null texts and texts without words
     have none and are linked with nothing.  ``component_id`` is the smallest doc_id reachable by
-    links.  Repeated rows give repeated results; other columns are ignored.
+    links, and ``n_links`` the number of other documents that a text is linked with directly, exact
+    copies among them.  Repeated rows give repeated results but count as one document; other columns
+    are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = cut_lineage(docs.mapInPandas(
         _profile, "doc_id long, set_id long, size long, cells array<int>, seen array<int>"))
-    first = cut_lineage(profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
+    first = cut_lineage(profiles.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.count_distinct("doc_id").alias("copies")))
     keys = profiles.agg(F.sum(F.floor(F.col("size") * (100 - percent) / 100) + 1)).first()[0] or 0
     cells = _shared_cells(docs, _heat(profiles), 1 + keys // BUCKET_KEYS, percent)
     points = _sets_of(docs, first.join(cells.select("set_id").distinct(), "set_id").select("doc_id"), "corner", _counts)
@@ -314,11 +396,14 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = links.union(_linked(_open_pairs(cells, points, centres, links, percent), points, docs, first, percent))
 
     owners = connected_components(links).select(F.col("node").alias("set_id"), "component")
+    counts = _link_counts(docs, first.join(owners, "set_id"), percent)
     named = first.join(owners, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    result = named.join(smallest, "component").select("set_id", "component_id")
+    result = named.join(smallest, "component").join(counts, "set_id", "left").select(
+        "set_id", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return profiles.select("doc_id", "set_id", "size").join(result, "set_id", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from .conftest import made_up_text
 
 
 def components(rows):
-    """Brute force: compare all pairs of shingle sets and join what is linked."""
+    """Brute force: compare all pairs of shingle sets, join what is linked and count the links."""
     sets = []
     for doc_id, text in rows:
         words = [w for w in "".join(c.lower() if c < "\x80" else c for c in text or "").split()]
@@ -21,11 +21,13 @@ def components(rows):
                 if s and t and 100 * len(s & t) >= 75 * len(s | t) and owner[a] != owner[b]:
                     owner[a] = owner[b] = min(owner[a], owner[b])
                     changed = True
-    return {doc_id: (len(s), owner[doc_id]) for doc_id, s in sets}
+    links = {a: sum(a != b and bool(s and t) and 100 * len(s & t) >= 75 * len(s | t) for b, t in dict(sets).items())
+             for a, s in sets}
+    return {doc_id: (len(s), owner[doc_id], links[doc_id]) for doc_id, s in sets}
 
 
 def found(docs):
-    return {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in N.similar_documents(docs).collect()}
+    return {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in N.similar_documents(docs).collect()}
 
 
 def test_odd_documents_match_brute_force(odd_docs):
@@ -44,5 +46,17 @@ def test_edited_copies_and_common_passages_match_brute_force(spark):
     assert found(docs) == components(rows)
 
 
+def test_links_of_large_groups_are_all_counted(spark, monkeypatch):
+    monkeypatch.setattr(N, "PAGE_POINTS", 7)  # so that groups take several pages
+    rng, rows = random.Random(8), []
+    for i in range(90):
+        words = made_up_text(i % 2, 100).split()[:rng.choice((80, 90, 100))]
+        words[rng.randrange(len(words))] = f"edit{i // 4}"
+        rows.append((i, " ".join(words)))
+    rows += [(100 + i, rows[i][1]) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert found(docs) == components(rows)
+
+
 def test_empty_table(odd_docs):
     assert found(odd_docs.where(F.lit(False))) == {}
