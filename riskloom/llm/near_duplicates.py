@@ -262,6 +262,17 @@ def _centres(cells: DataFrame) -> DataFrame:
     return cut_lineage(votes.groupBy("set_id").agg(F.max(F.struct("count", "centre"))["centre"].alias("centre")))
 
 
+def _unlike_cells(held: DataFrame) -> DataFrame:
+    """One cell for each set of leaves in ``held`` (cell, node, low, high) that has several components: cell.
+
+    Two sums of hashes and the number of leaves stand for the set.
+    """
+    one, other = (F.sum(F.xxhash64("node", *seed) % (1 << 40)) for seed in ((), (F.lit(1),)))
+    return (held.groupBy("cell").agg(one.alias("one"), other.alias("other"), F.count("*").alias("leaves"),
+                                     F.min("low").alias("least"), F.max("high").alias("most")).where("least < most")
+            .groupBy("one", "other", "leaves").agg(F.min("cell").alias("cell")).select("cell"))
+
+
 def _open_pairs(cells: DataFrame, points: DataFrame, centres: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Pairs of points that share a cell, aren't connected by ``links``, and pass the bound: one, other."""
     owners = connected_components(links).select(F.col("node").alias("set_id"), "component")
@@ -269,11 +280,7 @@ def _open_pairs(cells: DataFrame, points: DataFrame, centres: DataFrame, links:
     leaves = _leaves(points.join(placed, "set_id"))
     leaf_of = leaves.select("node", "low", "high", F.explode("names").alias("set_id"))
     held = cells.join(leaf_of, "set_id").select("cell", "node", "low", "high").distinct()
-    # cells that hold the same leaves count once, and those of one component not at all
-    several = (held.groupBy("cell").agg(F.sum(F.xxhash64("node") % (1 << 40)).alias("leaves"), F.min("low").alias("least"),
-                                        F.max("high").alias("most")).where("least < most")
-               .groupBy("leaves").agg(F.min("cell").alias("cell")).select("cell"))
-    held = cut_lineage(held.join(several, "cell"))
+    held = cut_lineage(held.join(_unlike_cells(held), "cell"))
     one, other = held.toDF("cell", "one", "low1", "high1"), held.toDF("cell", "other", "low2", "high2")
     meeting = (one.join(other, "cell").where("one <= other and (low1 < high1 or low2 < high2 or low1 != low2)")
                .select("one", "other").distinct())

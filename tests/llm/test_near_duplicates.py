@@ -58,5 +58,13 @@ def test_links_of_large_groups_are_all_counted(spark, monkeypatch):
     assert found(docs) == components(rows)
 
 
+def test_cells_with_different_leaves_are_all_kept(spark):
+    # hashes of the first two and of the next two nodes have the same sum in 40 bits
+    leaves = {1: (1550, 2666), 2: (3068, 3673), 3: (1550, 2666)}
+    held = spark.createDataFrame([(cell, n, n, n) for cell, nodes in leaves.items() for n in nodes],
+                                 "cell long, node long, low long, high long")
+    assert sorted(r["cell"] for r in N._unlike_cells(held).collect()) == [1, 2]
+
+
 def test_empty_table(odd_docs):
     assert found(odd_docs.where(F.lit(False))) == {}
