@@ -27,7 +27,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _hash_words(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_words(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash the words of ``data`` at ``starts``, eight bytes at a time for all words at once."""
     eights = np.ndarray(len(data), dtype="<u8", buffer=data + bytes(8), strides=(1,))
     hashes, going = lengths.astype(np.uint64), np.arange(len(starts))
@@ -52,7 +52,7 @@ def word_hashes_of(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         edge = np.flatnonzero(letter[1:] != letter[:-1]) + 1
         edge = np.concatenate((np.flatnonzero(letter[:1]), edge, len(data) + np.flatnonzero(letter[-1:]) ))
         starts, lengths = edge[::2], edge[1::2] - edge[::2]
-        yield from np.split(_hash_words(data, starts, lengths), np.searchsorted(starts, ends[:-1]))
+        yield from np.split(hash_words(data, starts, lengths), np.searchsorted(starts, ends[:-1]))
 
 
 def _grouped(texts: Iterable[str | None], most: int = 1 << 20) -> Iterator[list[bytes]]:

@@ -57,7 +57,7 @@ def _run(level: Column, at: Column) -> Column:
 
 
 def _climb(nodes: DataFrame) -> DataFrame:
-    """Add ``root`` and ``path`` to ``nodes`` (tree, place, digest and any others).
+    """The blocks of ``nodes`` (tree, place, digest and any others), each with its tree's ``root`` and its ``path``.
 
     ``place`` counts from 0 in each tree without gaps.  A lone node is its tree's root.
     """
@@ -76,19 +76,23 @@ def _climb(nodes: DataFrame) -> DataFrame:
     blocks = (blocks.join(sizes, "tree").withColumn("height", needed)
               .withColumn("top", F.element_at(levels, F.col("height") + 1).cast("string")))
     if (sizes.agg(F.max("size")).first()[0] or 0) > BLOCK:
-        above = _climb(blocks.select("tree", F.col("block").alias("place"), F.col("top").alias("digest")))
-        blocks = blocks.join(above.select("tree", F.col("place").alias("block"), "root", "path"), ["tree", "block"])
-    else:
-        blocks = blocks.withColumn("root", F.col("top")).withColumn(
-            "path", F.array().cast("array<struct<before:string,after:string>>"))
+        above = _nodes(_climb(blocks.select("tree", F.col("block").alias("place"), F.col("top").alias("digest"))))
+        return blocks.join(above.select("tree", F.col("place").alias("block"), "root", "path"), ["tree", "block"])
+    return blocks.withColumn("root", F.col("top")).withColumn(
+        "path", F.array().cast("array<struct<before:string,after:string>>"))
 
+
+def _nodes(blocks: DataFrame) -> DataFrame:
+    """The nodes of ``blocks``, each with all siblings on its way up; columns that blocks were given are kept."""
     def proved(member: Column) -> Column:
         at = (member["place"] % BLOCK).cast("int")
         runs = F.array(*[_run(F.col(f"level{k}"), F.floor(at / RUN ** k).cast("int")) for k in range(LEVELS)])
         own = F.slice(runs, F.lit(1), F.col("height"))
-        return F.struct(*[member[c].alias(c) for c in kept], F.concat(own, F.col("path")).alias("path"))
+        return F.struct(member.alias("node"), F.concat(own, F.col("path")).alias("path"))
 
-    return blocks.select("tree", "root", F.inline(F.transform("members", proved)))
+    used = {"members", "path", "block", "size", "height", "top", *[f"level{k}" for k in range(LEVELS + 1)]}
+    return (blocks.select(*[c for c in blocks.columns if c not in used], F.inline(F.transform("members", proved)))
+            .select("*", "node.*").drop("node"))
 
 
 def prove_rows(leaves: DataFrame, group: str, order: str) -> DataFrame:
@@ -101,14 +105,16 @@ def prove_rows(leaves: DataFrame, group: str, order: str) -> DataFrame:
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     placed = ordered_positions(written(leaves.withColumn("tree", tree), "manifest-leaves"),
                                [F.col(order).asc_nulls_first(), F.col("leaf")], ["tree"], "place")
-    proved = _climb(placed.withColumn("place", F.col("place") - 1).withColumnRenamed("leaf", "digest"))
-    proved = proved.withColumnsRenamed({"root": "subroot", "digest": "leaf"})
-    groups = proved.where("place = 0").select(F.lit("").alias("tree"), F.col("tree").alias("of"),
+    others = F.struct(*[c for c in leaves.columns if c != "leaf"]).alias("row")
+    nodes = placed.select("tree", (F.col("place") - 1).alias("place"), F.col("leaf").alias("digest"), others)
+    blocks = _climb(nodes).withColumnRenamed("root", "subroot")
+    groups = blocks.where("block = 0").select(F.lit("").alias("tree"), F.col("tree").alias("of"),
                                               F.col("subroot").alias("digest"))
     groups = ordered_positions(groups, [F.col("of")], (), "place").withColumn("place", F.col("place") - 1)
-    above = _climb(groups).select(F.col("of").alias("tree"), "root", F.col("path").alias("rest"))
-    return (proved.join(above, "tree").withColumn("path", F.concat("path", "rest"))
-            .select(*leaves.columns, "subroot", "root", "path"))
+    above = _nodes(_climb(groups)).select(F.col("of").alias("tree"), "root", F.col("path").alias("rest"))
+    # joined while there is a row for each block, not for each leaf
+    blocks = blocks.join(above, "tree").withColumn("path", F.concat("path", "rest"))
+    return _nodes(blocks).select("row.*", F.col("digest").alias("leaf"), "subroot", "root", "path")
 
 
 def check_documents(docs: DataFrame) -> DataFrame:
