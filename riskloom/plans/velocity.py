@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.identity import fullname
+from riskloom.operators.imputation import neutralise_placeholders
 from riskloom.operators.velocity import (
     DISTINCT_ATTRIBUTES, FULLNAME_WINDOWS, KEY_FAMILIES, WINDOWS, confirmed_label_counts, count_names,
     days_since_previous, distinct_attribute_names, velocity_counts, velocity_distinct, windowed_distinct, windowed_sums,
@@ -20,6 +21,7 @@ from riskloom.sources.tables import base_applications, read_table
 
 # key family -> column-name stem used by the label-sum features
 LABEL_STEMS = {"ssn": "ssn", "homephone": "phone", "dbname": "dbname", "address": "address"}
+FIRST_SEEN_KEYS = ("ssn", "address", "homephone")
 # key family -> column-name stem used by the full-name features
 FULLNAME_STEMS = {"address": "Addr", "homephone": "Phone", "zip": "Zip"}
 
@@ -74,6 +76,41 @@ def prior_confirmed_fraud(spark: SparkSession, data_dir: str, family: str = "ssn
                                   f"confirmed_prior_fraud_{family}_{window}")
 
 
+def velocity_count_address_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """same_address_zip_w: earlier rows of the same address in the same zip; streets repeat across towns."""
+    return windowed_sums(base_applications(spark, data_dir), ["address", "zip5"], None,
+                         [f"same_address_zip_{w}" for w in WINDOWS])
+
+
+def days_since_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """days_since_first_<key>: days since the ssn, address and homephone each first appeared.
+
+    The first days are aggregated before they are joined, so no task gathers the rows of a common value.
+    """
+    base = base_applications(spark, data_dir)
+    out = base.select("record", "day", *FIRST_SEEN_KEYS)
+    for key in FIRST_SEEN_KEYS:
+        first = base.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("day").alias("first_day"))
+        out = out.join(first, key, "left").withColumn(
+            f"days_since_first_{key}", (F.col("day") - F.col("first_day")).cast("int")).drop("first_day")
+    return out.select("record", *[f"days_since_first_{key}" for key in FIRST_SEEN_KEYS])
+
+
+def neutralised_recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """last_ssn and last_homephone, days since last seen, for rows with a readable dob.
+
+    Rows with a listed placeholder get the mean of the others, as the days since anyone typed the same
+    default say nothing about the applicant.
+    """
+    base = base_applications(spark, data_dir)
+    rows = base.where("dob IS NOT NULL").select("record", "ssn", "homephone")
+    for key in ("ssn", "homephone"):
+        rows = rows.join(days_since_previous(base, [key], f"last_{key}"), "record", "left")
+    listed = read_table(spark, data_dir, "placeholder_values").select("field", "value")
+    neutral = neutralise_placeholders(rows, {"ssn": ["last_ssn"], "homephone": ["last_homephone"]}, listed)
+    return neutral.select("record", "last_ssn", "last_homephone")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _SQL_KEYS = {fam: cols for fam, cols in KEY_FAMILIES.items()}
@@ -184,6 +221,22 @@ VELOCITY_DISTINCT_SQL = {fam: velocity_distinct_sql(fam) for fam in KEY_FAMILIES
 PRIOR_FRAUD_SQL = {fam: prior_fraud_sql(fam) for fam in LABEL_STEMS}
 FRAUD_PER_SQL = {fam: fraud_per_sql(fam) for fam in LABEL_STEMS}
 FULLNAME_PER_SQL = {fam: fullname_per_sql(fam) for fam in FULLNAME_STEMS}
+COUNT_ADDRESS_ZIP_SQL = f"""WITH {CLEAN_BASE_CTE}
+SELECT a.record, {", ".join(f"""CASE WHEN a.address IS NOT NULL AND a.zip5 IS NOT NULL
+    THEN count(*) FILTER (WHERE a.day - b.day < {w}) - 1 END AS same_address_zip_{w}""" for w in WINDOWS)}
+FROM base a LEFT JOIN base b ON a.address = b.address AND a.zip5 = b.zip5 AND (b.day, b.record) <= (a.day, a.record)
+GROUP BY a.record, a.address, a.zip5"""
+DAYS_SINCE_FIRST_SEEN_SQL = f"""WITH {CLEAN_BASE_CTE}
+SELECT record, {", ".join(f"""CAST(CASE WHEN {k} IS NOT NULL THEN day - min(day) OVER (PARTITION BY {k}) END AS INTEGER)
+    AS days_since_first_{k}""" for k in FIRST_SEEN_KEYS)} FROM base"""
+NEUTRALISED_RECENCY_SQL = f"""WITH {CLEAN_BASE_CTE},
+raw AS (SELECT *, {", ".join(f"""CASE WHEN {k} IS NOT NULL THEN day - lag(day) OVER (PARTITION BY {k} ORDER BY day, record) END
+    AS days_{k}, coalesce(CAST({k} AS VARCHAR) IN (SELECT value FROM placeholder_values WHERE field = '{k}'), FALSE) AS listed_{k}"""
+    for k in ("ssn", "homephone"))} FROM base),
+kept AS (SELECT * FROM raw WHERE dob IS NOT NULL)
+SELECT record, {", ".join(f"""CAST(CASE WHEN listed_{k}
+    THEN (SELECT avg(days_{k}) FROM kept WHERE {k} IS NOT NULL AND NOT listed_{k}) ELSE days_{k} END AS DOUBLE) AS last_{k}"""
+    for k in ("ssn", "homephone"))} FROM kept"""
 LAST_SEEN_SQL = {fam: last_seen_sql(fam) for fam in ("ssn", "address")}
 PRIOR_CONFIRMED_FRAUD_SQL = prior_confirmed_fraud_sql("ssn", 30)
 

@@ -52,6 +52,13 @@ def test_last_seen_match_lag(spark, sf0001, family):
                          duckdb_frame(V.LAST_SEEN_SQL[family], sf0001), ["record"]) == []
 
 
+@pytest.mark.parametrize("job, sql", [
+    (V.velocity_count_address_zip, V.COUNT_ADDRESS_ZIP_SQL), (V.days_since_first_seen, V.DAYS_SINCE_FIRST_SEEN_SQL),
+    (V.neutralised_recency_features, V.NEUTRALISED_RECENCY_SQL)])
+def test_address_and_tenure_features_match_sql(spark, sf0001, job, sql):
+    assert frames_differ(job(spark, sf0001), duckdb_frame(sql, sf0001), ["record"]) == []
+
+
 def _edge_base(spark):
     d = dt.date
     rows = [
