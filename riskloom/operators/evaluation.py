@@ -23,17 +23,30 @@ def score_positions(scored: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 def detection_at_share(scored: DataFrame, group_cols: Sequence[str], share: float = 0.1) -> DataFrame:
     """Per group: rows, k = round-half-even(share * rows), frauds, detected in the top k,
-    detection_rate, false_positive_ratio and false_positive_share."""
+    detection_rate, false_positive_ratio and false_positive_share.
+
+    The top k are the highest scores, ties by smaller record.  Rows are counted by score; only those
+    with the one score that is partly inside are put in order.
+    """
     group_cols = list(group_cols)
     if not group_cols:
         raise ValueError("group columns are required")
-    pos = score_positions(scored, group_cols)
-    n = scored.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("rows"), F.sum("fraud").alias("frauds"))
+    counts = scored.groupBy(*group_cols, (-F.col("score")).alias("_below")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("fraud").alias("_bad"))
+    upto = running_sums(counts, ["_below"], group_cols, ["_n", "_bad"])
+    n = counts.groupBy(*group_cols).agg(F.sum("_n").alias("rows"), F.sum("_bad").alias("frauds"))
     n = n.withColumn("k", F.bround(F.col("rows") * F.lit(share), 0).cast("long"))
-    top = pos.join(n.select(*group_cols, "k"), group_cols, "inner").groupBy(*group_cols).agg(
-        F.sum(F.when(F.col("pos") <= F.col("k"), F.col("fraud")).otherwise(0)).alias("detected"))
-    out = n.join(top, group_cols, "left")
-    det = F.coalesce(F.col("detected"), F.lit(0)).cast("long")
+    inside = F.col("cum__n") <= F.col("k")
+    whole = upto.join(n, group_cols).groupBy(*group_cols, "rows", "frauds", "k").agg(
+        F.coalesce(F.max(F.when(inside, F.col("cum__n"))), F.lit(0)).alias("_whole"),
+        F.coalesce(F.sum(F.when(inside, F.col("_bad"))), F.lit(0)).alias("_found"),
+        F.min(F.when(~inside, F.col("_below"))).alias("_partly"))
+    partly = whole.where("_whole < k").select(*group_cols, (F.col("k") - F.col("_whole")).alias("_room"), "_partly")
+    ties = scored.select(*group_cols, "record", "fraud", (-F.col("score")).alias("_partly")).join(partly, [*group_cols, "_partly"])
+    first = ordered_positions(ties, [F.col("record")], group_cols, "pos").where("pos <= _room").groupBy(*group_cols).agg(
+        F.sum("fraud").alias("_more"))
+    out = whole.join(first, group_cols, "left")
+    det = (F.col("_found") + F.coalesce(F.col("_more"), F.lit(0))).cast("long")
     return out.select(
         *group_cols, F.col("rows").cast("long"), "k", F.col("frauds").cast("long"), det.alias("detected"),
         safe_div(det, F.col("frauds")).alias("detection_rate"),

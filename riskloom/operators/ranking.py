@@ -7,7 +7,7 @@
   small table of per-(partition, group) counts gives every partition its
   offset.  No window sees more than one row per partition.
 * :func:`exact_quantiles` - linear-interpolation quantiles (position
-  1 + p (n - 1)) from the positions, reading only the two bracketing rows.
+  1 + p (n - 1)) from running counts of rows by value.
 * :func:`top_k_per_group` - the k first rows per group in two stages: first per
   (group, salt), then per group over at most k x salts candidates, so a hot group
   is cut down before it is gathered.
@@ -60,25 +60,28 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
                     group_cols: Sequence[str] = ()) -> DataFrame:
     """Quantiles with linear interpolation between order statistics (position 1 + p (n - 1)).
 
-    Returns ``group_cols + [p, value]``; nulls in ``value_col`` are ignored.
+    Returns ``group_cols + [p, value]``; nulls in ``value_col`` are ignored.  Rows are counted by value
+    before anything is ordered, so a value on most rows is one row here.
     """
     group_cols = list(group_cols)
-    vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
-    # equal values are interchangeable, so ordering by value alone fixes every order statistic
-    order = [F.col("_v")]
-    pos = ordered_positions(vals, order, group_cols, "_pos")
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    targets = counts.select(*group_cols, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-    targets = targets.withColumn("_h", 1 + F.col("p") * (F.col("_n") - 1)) \
-                     .withColumn("_lo", F.floor("_h").cast("long")).withColumn("_hi", F.ceil("_h").cast("long"))
-    wanted = targets.select(*group_cols, F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct()
-    picked = _null_safe_join(pos.select(*group_cols, "_pos", "_v"), wanted, [*group_cols, "_pos"])
-    lo = picked.select(*group_cols, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*group_cols, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    out = _null_safe_join(targets, lo, [*group_cols, "_lo"])
-    out = _null_safe_join(out, hi, [*group_cols, "_hi"])
-    value = F.col("_vlo").cast("double") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")).cast("double")
-    return out.select(*group_cols, "p", value.alias("value"))
+    counts = (df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, F.col(value_col).alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    upto = running_sums(counts, ["_v"], group_cols, ["_n"])
+    if group_cols:
+        upto = _null_safe_join(upto, upto.groupBy(*group_cols).agg(F.sum("_n").alias("_all")), group_cols)
+    else:
+        upto = upto.withColumn("_all", F.lit(upto.agg(F.sum("_n")).first()[0]))
+    places = [1 + F.lit(float(p)) * (F.col("_all") - 1) for p in probs]
+
+    def value_at(place: Column) -> Column:
+        return F.min(F.when(F.col("cum__n") >= place, F.col("_v"))).cast("double")
+
+    found = upto.groupBy(*group_cols).agg(F.array(*[
+        F.struct(F.lit(float(p)).alias("p"), value_at(F.floor(at)).alias("low"), value_at(F.ceil(at)).alias("high"),
+                 F.max(at - F.floor(at)).alias("between")) for p, at in zip(probs, places)]).alias("_q"))
+    return (found.select(*group_cols, F.inline("_q"))
+            .select(*group_cols, "p", (F.col("low") + F.col("between") * (F.col("high") - F.col("low"))).alias("value"))
+            .where("value IS NOT NULL"))
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
