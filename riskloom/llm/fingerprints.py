@@ -4,20 +4,27 @@ Each pair of neighbouring words is a term; a term votes once for each time it oc
 says which way it votes on each of 128 bits, and the majority sets the bit.  Texts that share
 most of their word pairs agree in most bits.
 
+``with_next`` puts documents in order and compares each with the one after it.  Texts travel once, compressed.
+
 For the search the bits are cut into one block more than the radius.  Two fingerprints within the
 radius agree in at least one whole block, so one table for each block finds them all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.hashing import join_hashes, mix, word_hashes_of
 
 BITS = 128
+ROWS_A_RANGE = 5_000  # documents that are put in order together, as long as there are no more than
+MOST_RANGES = 5_000
 
 
 def simhash(words: np.ndarray) -> tuple[int, int]:
@@ -43,6 +50,56 @@ def fingerprint(text: str) -> Column:
     return prints(text)
 
 
+def unpack(packed: pd.Series) -> list[str]:
+    """The texts that ``with_next`` has compressed."""
+    reader = zstandard.ZstdDecompressor()
+    return [reader.decompress(p).decode("utf-8", "surrogatepass") for p in packed]
+
+
+def with_next(docs: DataFrame) -> DataFrame:
+    """Each document of ``docs`` (doc_id, text) with the next one in ascending doc_id: doc_id, n_chars, packed, fp, next.
+
+    ``packed`` is the compressed text, null texts being empty, and ``next`` has the packed and fp of the
+    following document; after the last comes the first.  Repeated doc_ids follow each other, in the
+    order of their compressed texts.  The ids are cut into ranges at ids that occur.  The document at
+    which a range begins is also sent to the range before, so no range waits for another.
+    """
+    ids = docs.where("doc_id IS NOT NULL").agg(F.count("*"), F.min("doc_id"))
+    rows, first = ids.first()
+    parts = min(1 + rows // ROWS_A_RANGE, MOST_RANGES)
+    inner = docs.agg(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)], 20_000)).first()[0] if parts > 1 else []
+    # a bounded list: one id for each range
+    starts = np.array(sorted({first or 0, *(inner or [])}), dtype=np.int64)
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        writer = zstandard.ZstdCompressor()
+        for batch in batches:
+            doc = batch["doc_id"].to_numpy(np.int64)
+            part = np.searchsorted(starts, doc, side="right") - 1
+            texts = [t or "" for t in batch["text"]]
+            prints = np.array([simhash(words) for words in word_hashes_of(texts)], dtype=np.int64).reshape(-1, 2)
+            rows = pd.DataFrame({
+                "part": part, "guest": False, "doc_id": doc, "n_chars": [len(t) for t in texts],
+                "packed": [writer.compress(t.encode("utf-8", "surrogatepass")) for t in texts],
+                "high": prints[:, 0], "low": prints[:, 1]})
+            yield rows
+            begins = rows[starts[part] == doc]
+            if len(begins):
+                yield begins.assign(part=(begins["part"] - 1) % len(starts), guest=True)
+
+    sent = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInPandas(
+        send, "part int, guest boolean, doc_id long, n_chars long, packed binary, high long, low long")
+    order = Window.partitionBy("part").orderBy("guest", "doc_id", "packed")
+    rows = sent.select("part", "guest", "doc_id", "n_chars", "packed", F.struct("high", "low").alias("fp"))
+    return (rows.withColumn("next", F.lead(F.struct("packed", "fp")).over(order)).where("NOT guest")
+            .select("doc_id", "n_chars", "packed", "fp", "next"))
+
+
+def count_near(prints: DataFrame, queries: DataFrame, radius: int = 3) -> DataFrame:
+    """For each query_id of ``queries``, how many rows of ``prints`` have a fingerprint within ``radius`` bits: n_near."""
+    return within_radius(prints, queries, radius).groupBy("query_id").agg(F.sum("rows").alias("n_near"))
+
+
 def distance(a: Column, b: Column) -> Column:
     """Number of bits in which two fingerprints differ."""
     return (F.bit_count(a["high"].bitwiseXOR(b["high"])) + F.bit_count(a["low"].bitwiseXOR(b["low"])))

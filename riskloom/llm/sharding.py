@@ -8,6 +8,8 @@ the shards are cut within it, as evenly as it allows.  Cells that alone exceed a
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,10 +69,12 @@ def shard_of_cells(sizes: np.ndarray, shards: int) -> np.ndarray:
         shard[order[alone]] = alone
         left -= int(sizes[order[alone]])
         alone += 1
-    # in order of size, cells are dealt back and forth to as many runs as there are shards left; the
-    # runs follow each other, so the places where shards are cut have small cells around them
-    rank, runs = np.arange(len(order) - alone), shards - alone
-    run = np.where(rank // runs % 2, runs - 1 - rank % runs, rank % runs)
+    # in order of size, each cell joins the run that is filled least, of as many runs as there are shards
+    # left; the runs follow each other, so they are even already where shards are cut
+    filled, run = [(0, k) for k in range(shards - alone)], np.zeros(len(order) - alone, dtype=np.int64)
+    for i, size in enumerate(sizes[order[alone:]].tolist()):
+        least, run[i] = filled[0]
+        heapq.heapreplace(filled, (least + size, int(run[i])))
     rest = order[alone:][np.argsort(run, kind="stable")]
     cuts = even_cuts(sizes[rest], smallest_capacity(sizes[rest], shards - alone), shards - alone)
     shard[rest] = alone + np.searchsorted(cuts, np.arange(len(rest)), side="right")

@@ -1,5 +1,6 @@
 """Language, fingerprints, grades, shards, mixes, sequences and top-k on small made-up tables."""
 
+import itertools
 import os
 import random
 
@@ -37,6 +38,22 @@ def test_fingerprints_follow_similarity_and_the_search_misses_none(spark, odd_do
     assert got == {(a, p) for a, x in by_id.items() for p in set(by_id.values()) if far(x, p) <= 30}
 
 
+def test_each_document_meets_the_next_and_is_counted_among_its_copies(spark, odd_docs, monkeypatch):
+    rows = sorted({(r["doc_id"], r["text"] or "") for r in odd_docs.collect()})
+    for size in (4, 5000):  # many ranges and one
+        monkeypatch.setattr(fingerprints, "ROWS_A_RANGE", size)
+        got = fingerprints.with_next(odd_docs.dropDuplicates(["doc_id"])).toPandas().sort_values("doc_id")
+        texts, after = fingerprints.unpack(got["packed"]), fingerprints.unpack([n["packed"] for n in got["next"]])
+        assert list(zip(got["doc_id"], texts)) == rows and after == [t for _, t in rows[1:] + rows[:1]]
+        assert got["n_chars"].tolist() == [len(t) for _, t in rows]
+        assert [tuple(n["fp"]) for n in got["next"]] == [tuple(p) for p in [*got["fp"]][1:] + [*got["fp"]][:1]]
+        assert fingerprints.with_next(odd_docs).count() == odd_docs.count()
+        assert fingerprints.with_next(odd_docs.where(NONE)).count() == 0
+    prints = odd_docs.select("doc_id", fingerprints.fingerprint("text").alias("fp"))
+    near = {r["query_id"]: r["n_near"] for r in fingerprints.count_near(prints, prints.select(F.col("doc_id").alias("query_id"), "fp").distinct()).collect()}
+    assert near[0] == near[1] == 2 and near[4] == 3 and near[9] == 2  # two copies; null, empty and blank; a repeated row
+
+
 def test_grades_are_ordered(spark, odd_docs):
     texts = {0: "bad noise", 1: "plain words here", 2: "fine prose indeed"}
     rows = [(i, f"{texts[i % 3]} {made_up_text(i, 15)}", i % 3) for i in range(300)]
@@ -54,12 +71,20 @@ def test_smallest_capacity_matches_brute_force():
     for _ in range(300):
         sizes, shards = np.array([rng.choice([0, 1, 5, 9]) for _ in range(rng.randint(0, 12))], dtype=np.int64), rng.randint(1, 5)
         capacity = sharding.smallest_capacity(sizes, shards)
-        fits = lambda c: sizes.max(initial=0) <= c and len(sharding.greedy_cuts(sizes, c)) < shards
-        assert fits(capacity) and (capacity == 0 or not fits(capacity - 1))
+        ways = itertools.combinations_with_replacement(range(len(sizes) + 1), shards - 1)
+        assert capacity == min(max(int(p.sum()) for p in np.split(sizes, cuts)) for cuts in ways)
         parts = np.split(sizes, sharding.even_cuts(sizes, capacity, shards))
         assert len(parts) == shards and max(p.sum() for p in parts) <= capacity
 
 
+def test_shards_of_a_thousand_texts_differ_by_less_than_one_in_a_hundred():
+    rng = np.random.default_rng(5)
+    sizes = np.zeros(sharding.CELLS, dtype=np.int64)
+    sizes[rng.choice(len(sizes), 1000, replace=False)] = 16 + rng.lognormal(7, 1, 1000).clip(0, 20_000).astype(np.int64)
+    filled = np.bincount(sharding.shard_of_cells(sizes, 40), weights=sizes, minlength=40)
+    assert filled.sum() == sizes.sum() and np.abs(filled / filled.mean() - 1).max() < 0.01
+
+
 def test_shards_keep_copies_together(odd_docs):
     rows = sharding.shard_texts(odd_docs, 3).collect()
     assert len(rows) == odd_docs.count()
