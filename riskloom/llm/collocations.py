@@ -12,7 +12,7 @@ The frequent pairs are ranked again for the next round.  Tasks send a row for ea
 Spark adds them up.  Two tables of a fixed greatest size are sent to all tasks: the ranks, and a bitmap
 of the frequent phrases, which only saves work; counts are exact whatever it lets through.
 
-Words and phrases are known by 64-bit hashes that include the language.
+Words and phrases are known by 63-bit hashes that include the language.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ UNKNOWN = "und"
 TILE = 512  # ranks along each side of a tile
 RANKED = 1 << 15  # phrases of each length that have a rank
 BITMAP_BITS = 1 << 30  # most bits of the bitmap; it has 16 for each frequent phrase, as long as they fit
-HELD_PAIRS = 1 << 20  # pairs that a task gathers before it passes their counts on
+HELD_WORDS = 1 << 19  # distinct words that a task gathers before it adds up their counts
+HELD_PAIRS = 1 << 20  # the same for pairs
 
 #: For each place k to cut a phrase: its score, k, and the counts of both parts.  Products may pass 64 bits.
 SCORES_OF_CUTS = """
@@ -43,6 +44,7 @@ transform(sequence(1, size(heads)), k -> named_struct(
 """
 
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_ID = np.uint64(1 << 63)  # set in every id, so that ranks and ids can stand in one column
 _KIND = np.zeros(256, dtype=np.uint8)  # 0: part of a word, 1: between words, 2: end of a piece
 _KIND[[0x20, 0x09]] = 1
 _KIND[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = 2
@@ -60,13 +62,13 @@ class Words:
 
 
 def split_words(texts: Iterable[str | None], langs: Iterable[str]) -> Iterator[Words]:
-    """Lower-case A-Z and split texts into pieces and words, several megabytes of texts at a time."""
+    """Lower-case A-Z and split texts into pieces and words, about two megabytes of texts at a time."""
     group, salts, size = [], [], 0
     for text, lang in zip(texts, langs):
         group.append((text or "").encode("utf-8", "surrogatepass"))
         salts.append(lang)
         size += len(group[-1])
-        if size >= 1 << 22:
+        if size >= 1 << 21:
             yield _split(group, salts)
             group, salts, size = [], [], 0
     if group:
@@ -90,9 +92,15 @@ def _split(texts: list[bytes], langs: list[str]) -> Words:
                  np.searchsorted(breaks, starts))
 
 
+def pair_ids(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The id of an ordered pair: a word in its language, or a phrase made of two that overlap."""
+    return mix(left * _LEFT + right * _RIGHT) | _ID
+
+
 def count_words(docs: DataFrame) -> DataFrame:
-    """Occurrences of each word in ``docs`` (lang, text): lang, word, id, a."""
+    """Occurrences of each word in ``docs`` (lang, text): lang, word, a."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
         for batch in batches:
             for lang, rows in batch.groupby("lang", sort=False):
                 for words in split_words(rows["text"], [lang] * len(rows)):
@@ -100,12 +108,33 @@ def count_words(docs: DataFrame) -> DataFrame:
                     if not len(ids):
                         continue
                     at, to = words.starts[first], words.starts[first] + words.lengths[first]
-                    yield pd.DataFrame({"lang": lang, "word": [words.data[i:j].decode("utf-8", "surrogatepass")
-                                                               for i, j in zip(at.tolist(), to.tolist())],
-                                        "id": ids.view(np.int64), "a": counts})
+                    held.append(pd.DataFrame({"id": ids, "lang": lang, "a": counts, "word": [
+                        words.data[i:j].decode("utf-8", "surrogatepass") for i, j in zip(at.tolist(), to.tolist())]}))
+            if sum(map(len, held)) > HELD_WORDS:
+                held = [_add_words(held)]
+                if len(held[0]) > HELD_WORDS // 2:
+                    yield held.pop()[["lang", "word", "a"]]
+        if held:
+            yield _add_words(held)[["lang", "word", "a"]]
+
+    found = docs.mapInPandas(count, "lang string, word string, a long")
+    return found.groupBy("lang", "word").agg(F.sum("a").alias("a"))
 
-    found = docs.mapInPandas(count, "lang string, word string, id long, a long")
-    return found.groupBy("lang", "word", "id").agg(F.sum("a").alias("a"))
+
+def _add_words(counted: list[pd.DataFrame]) -> pd.DataFrame:
+    rows = pd.concat(counted, ignore_index=True)
+    _, first, of = np.unique(rows["id"].to_numpy(), return_index=True, return_inverse=True)
+    return rows.iloc[first].assign(a=np.bincount(of, weights=rows["a"]).astype(np.int64))
+
+
+def with_word_ids(words: DataFrame) -> DataFrame:
+    """Add ``id`` to ``words`` (lang, word)."""
+    @F.pandas_udf("long")
+    def ids(lang: pd.Series, word: pd.Series) -> pd.Series:
+        found = [words.ids for words in split_words(word, lang)]  # each text is one word
+        return pd.Series(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))
+
+    return words.withColumn("id", ids("lang", "word"))
 
 
 @dataclass
@@ -113,8 +142,9 @@ class Known:
     """The frequent phrases of one length: a bitmap of all, and the ids of the most frequent with their ranks."""
 
     bits: np.ndarray
-    ids: np.ndarray
+    ids: np.ndarray  # in ascending order
     ranks: np.ndarray
+    by_rank: np.ndarray
 
     def has(self, ids: np.ndarray) -> np.ndarray:
         at = ids & np.uint64(8 * len(self.bits) - 1)
@@ -127,6 +157,16 @@ class Known:
         at = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
         return np.where(self.ids[at] == ids, self.ranks[at], -1)
 
+    def code(self, ids: np.ndarray) -> np.ndarray:
+        """The rank of each id, else the id itself; ranks take few bytes on their way through a shuffle."""
+        rank = self.rank(ids)
+        return np.where(rank >= 0, rank, ids.view(np.int64))
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        ids = codes.astype(np.int64).view(np.uint64)
+        ids[codes >= 0] = self.by_rank[codes[codes >= 0]]
+        return ids
+
 
 def known_phrases(frequent: DataFrame, ranked: int = RANKED) -> Known:
     """Build the two bounded tables from ``frequent`` (id, lang, a)."""
@@ -143,7 +183,7 @@ def known_phrases(frequent: DataFrame, ranked: int = RANKED) -> Known:
     top = frequent.orderBy(F.desc("a"), "id").select("lang", "a", "id").limit(ranked).toPandas()
     ids = top.sort_values(["lang", "a", "id"], ascending=[True, False, True])["id"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(ids)
-    return Known(bitmap, ids[order], order)
+    return Known(bitmap, ids[order], order, ids)
 
 
 def count_sorted(left: np.ndarray, right: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -164,36 +204,24 @@ def count_pairs(left: np.ndarray, right: np.ndarray, known: Known) -> Iterator[t
     tile = np.where(inside, row // TILE * side + column // TILE, side * side)
     sizes = np.bincount(tile, minlength=side * side + 1)
     full = np.flatnonzero(sizes[:-1] >= TILE * TILE // 8)
-    by_rank = np.empty_like(known.ids)
-    by_rank[known.ranks] = known.ids
     for at in full.tolist():
         here = tile == at
         top, first = at // side * TILE, at % side * TILE
         counts = np.bincount((row[here] - top) * TILE + column[here] - first, minlength=TILE * TILE)
         cells = np.flatnonzero(counts)
-        yield by_rank[top + cells // TILE], by_rank[first + cells % TILE], counts[cells]
+        yield known.by_rank[top + cells // TILE], known.by_rank[first + cells % TILE], counts[cells]
     rest = ~np.isin(tile, full)
     yield count_sorted(left[rest], right[rest], np.ones(np.count_nonzero(rest), dtype=np.int64))
 
 
-def pair_ids(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The id of an ordered pair: a word in its language, or a phrase made of two that overlap."""
-    return mix(left * _LEFT + right * _RIGHT)
-
-
-def count_longer(docs: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
-    """Occurrences of phrases one word longer than the ``frequent`` ones (id, lang, a) of ``length`` words.
+def count_longer(docs: DataFrame, frequent: DataFrame, length: int, least: int) -> DataFrame:
+    """Phrases one word longer than the ``frequent`` ones (id, lang, a) of ``length`` words that occur ``least`` times.
 
     Returns before, after, id, a: the ids of a phrase without its last and without its first word, its
-    own, and its count.  Phrases with an infrequent part are left out, as they are infrequent too.
+    own, and its count.
     """
     known = docs.sparkSession.sparkContext.broadcast(known_phrases(frequent))
 
-    def merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
-        before, after, counts = count_sorted(*[np.concatenate(part) for part in zip(*parts)])
-        return pd.DataFrame({"before": before.view(np.int64), "after": after.view(np.int64),
-                             "id": pair_ids(before, after).view(np.int64), "a": counts})
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for batch in batches:
@@ -207,13 +235,27 @@ def count_longer(docs: DataFrame, frequent: DataFrame, length: int) -> DataFrame
                     held.append(part)
                     size += len(part[0])
                 if size > HELD_PAIRS:
-                    yield merged(held)
-                    held, size = [], 0
+                    held = [count_sorted(*map(np.concatenate, zip(*held)))]
+                    size = len(held[0][0])
+                    if size > HELD_PAIRS // 2:
+                        yield coded(held)
+                        held, size = [], 0
         if held:
-            yield merged(held)
+            yield coded(held)
+
+    def coded(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        before, after, counts = count_sorted(*map(np.concatenate, zip(*parts)))
+        return pd.DataFrame({"before": known.value.code(before), "after": known.value.code(after), "a": counts})
+
+    def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            before, after = known.value.decode(batch["before"].to_numpy()), known.value.decode(batch["after"].to_numpy())
+            yield pd.DataFrame({"before": before.view(np.int64), "after": after.view(np.int64),
+                                "id": pair_ids(before, after).view(np.int64), "a": batch["a"]})
 
-    found = docs.mapInPandas(count, "before long, after long, id long, a long")
-    return found.groupBy("before", "after", "id").agg(F.sum("a").alias("a"))
+    found = docs.mapInPandas(count, "before long, after long, a long")
+    found = found.groupBy("before", "after").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+    return found.mapInPandas(decoded, "before long, after long, id long, a long")
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -224,14 +266,14 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     """
     words = written(count_words(docs), "words")
     none = F.array().cast("array<long>")
-    levels = [words.where(F.col("a") >= least).select(
+    levels = [written(with_word_ids(words.where(F.col("a") >= least)), "phrases-1").select(
         "id", "lang", F.array("word").alias("words"), "a", none.alias("heads"), none.alias("tails"))]
     for length in range(1, longest):
         short = levels[-1]
         before = short.select(F.col("id").alias("before"), "lang", "words", F.concat("heads", F.array("a")).alias("heads"))
         after = short.select(F.col("id").alias("after"), F.element_at("words", -1).alias("last"),
                              F.concat(F.array("a"), "tails").alias("tails"))
-        longer = count_longer(docs, short, length).where(F.col("a") >= least).join(before, "before").join(after, "after")
+        longer = count_longer(docs, short, length, least).join(before, "before").join(after, "after")
         levels.append(written(longer.select(
             "id", "before", "after", "lang", F.concat("words", F.array("last")).alias("words"), "a", "heads", "tails"),
             f"phrases-{length + 1}"))

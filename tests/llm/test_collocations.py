@@ -53,9 +53,9 @@ def test_phrases_match_plain_counts(spark, odd_docs):
 def test_full_tiles_and_thin_ones_count_alike():
     rng = np.random.default_rng(6)
     ids = np.sort(rng.integers(0, 2 ** 63, 3 * collocations.TILE, dtype=np.uint64))
-    known = collocations.Known(np.full(1 << 12, 255, np.uint8), ids[::2], rng.permutation(len(ids[::2])))
-    by_rank = known.ids[np.argsort(known.ranks)]
-    common = by_rank[rng.integers(0, 100, (2, 200_000))]  # all in the first tile
+    ranks = rng.permutation(len(ids[::2]))
+    known = collocations.Known(np.full(1 << 12, 255, np.uint8), ids[::2], ranks, ids[::2][np.argsort(ranks)])
+    common = known.by_rank[rng.integers(0, 100, (2, 200_000))]  # all in the first tile
     pairs = np.concatenate((common, ids[rng.integers(0, len(ids), (2, 5000))]), axis=1)
     got = Counter()
     for left, right, counts in collocations.count_pairs(*pairs, known):
