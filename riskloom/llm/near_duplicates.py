@@ -14,8 +14,9 @@ threshold.  No pair of similar texts is missed:
    meet: the sum of the smaller coordinates of their upper corners bounds the overlap of any two
    points in them.  Where leaves pass this bound, their points that aren't connected yet are held
    against the same bound, and the pairs that pass are compared exactly.
-5. That connects all similar texts, but leaves out most links of large groups.  To count them, the
-   points of each component are packed into pages, and the pages are compared as matrices.
+5. That connects all similar texts, but leaves out most links of large groups.  To count them, each
+   set of a component is stored as its difference from one of them, the component's core.  These few
+   shingles are packed into pages, and the pages are compared as matrices.
 """
 
 from __future__ import annotations
@@ -38,8 +39,9 @@ MANY = 255  # largest count that is told from larger ones
 HEAT_CELLS = 1 << 21  # counters for repeated shingles: one byte each, whatever the corpus
 BUCKET_KEYS = 2_000_000  # shingles compared in one task
 MEMBER_BITS = 1 << 24  # a table of so many bits says which documents to read again
-PAGE_POINTS = 256
-PAGE_SHINGLES = 1 << 17  # a page ends before its sets have more, unless it has a single one
+PAGE_POINTS = 1024
+PAGE_SHINGLES = 1 << 16  # a page ends before its differences have more, unless it has a single one
+SLICE_ROWS = 1000  # texts whose shingles are held at once
 COLUMNS = 1 << 13  # shingles that are compared at a time
 
 
@@ -59,8 +61,16 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([spread.sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0] >> np.uint64(1))
 
 
-def _heat_cell(shingles: np.ndarray) -> np.ndarray:
-    return (shingles % np.uint64(HEAT_CELLS)).astype(np.int32)
+def _heat_cell(halves: np.ndarray) -> np.ndarray:
+    """The counter for each shingle, by the upper half of its hash."""
+    return (halves % HEAT_CELLS).astype(np.int32)
+
+
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, few at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.iloc[start:start + SLICE_ROWS]
 
 
 def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,7 +82,8 @@ def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for shingles in shingle_sets(batch["text"]):
             names.append(set_id(shingles) if len(shingles) else None)
             sizes.append(len(shingles))
-            distinct.setdefault(names[-1], shingles)
+            # half of a hash is enough to tell roughly how common a shingle is
+            distinct.setdefault(names[-1], (shingles >> np.uint64(32)).astype(np.uint32))
         keys = np.concatenate(list(distinct.values()))
         distinct.clear()
         keys.sort()
@@ -109,7 +120,7 @@ def _heat(profiles: DataFrame) -> np.ndarray:
 def _first_shingles(shingles: np.ndarray, heat: np.ndarray, percent: int) -> np.ndarray:
     """The shingles of a set that every similar set must share one of: its least common ones."""
     length = prefix_length(len(shingles), percent)
-    warm = heat[_heat_cell(shingles)]
+    warm = heat[_heat_cell(shingles >> np.uint64(32))]
     return shingles[np.argsort(warm, kind="stable")[:length]] if warm.any() else shingles[:length]
 
 
@@ -121,7 +132,7 @@ def _shared_cells(docs: DataFrame, heat: np.ndarray, buckets: int, percent: int)
     shared = docs.sparkSession.sparkContext.broadcast(heat)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             done, keys, names = set(), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             for shingles in shingle_sets(batch["text"]):
                 name = set_id(shingles)
@@ -165,7 +176,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, name: str, content: Callable[[n
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(members))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             place = batch["place"].to_numpy()
             member = shared.value[place >> 3] >> (7 - (place & 7)) & 1 == 1
             sets = [s for s in shingle_sets(batch["text"][member]) if len(s)]
@@ -306,25 +317,48 @@ def _open_pairs(cells: DataFrame, points: DataFrame, centres: DataFrame, links:
             .mapInPandas(open_leaves, "one long, other long"))
 
 
+def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` (component, size, set_id, copies) with their sets' differences from the component's core.
+
+    The core is the set with most copies.  ``shingles`` has those that are in one of both sets only, ``kept``
+    is how many of the core's a set has, and ``core_size`` how many the core has.
+    """
+    def differ(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in _slices(batches):
+            pairs = [(np.frombuffer(one, np.uint64), np.frombuffer(core, np.uint64)) for one, core in zip(batch["shingles"], batch["core"])]
+            apart = [np.setxor1d(one, core, assume_unique=True) for one, core in pairs]
+            yield batch.drop(columns=["core"]).assign(
+                shingles=[d.tobytes() for d in apart], apart=[len(d) for d in apart], core_size=[len(core) for _, core in pairs],
+                kept=[(len(one) + len(core) - len(d)) // 2 for (one, core), d in zip(pairs, apart)])
+
+    points = members.join(sets, "set_id").dropDuplicates(["set_id"]).select("component", "size", "set_id", "copies", "shingles")
+    cores = members.groupBy("component").agg(F.max(F.struct("copies", "set_id"))["set_id"].alias("set_id"))
+    cores = cores.join(sets, "set_id").dropDuplicates(["set_id"]).select("component", F.col("shingles").alias("core"))
+    return points.join(cores, "component").mapInPandas(
+        differ, "component long, size long, set_id long, copies long, shingles binary, apart long, core_size long, kept long")
+
+
 def _pages(points: DataFrame) -> DataFrame:
-    """Pack ``points`` (component, size, set_id, copies, shingles) into pages: neighbours by size in one component."""
+    """Pack the rows of ``_differences`` into pages: neighbours by size in one component."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            component, size, names, copies = (batch[c].to_numpy() for c in ("component", "size", "set_id", "copies"))
+            component, size, names, copies, apart, kept, core = (
+                batch[c].to_numpy() for c in ("component", "size", "set_id", "copies", "apart", "kept", "core_size"))
             shingles, rows, start, held = batch["shingles"].to_numpy(), [], 0, 0
             for i in range(len(batch) + 1):
                 if i > start and (i == len(batch) or component[i] != component[start] or i - start == PAGE_POINTS
-                                  or held + size[i] > PAGE_SHINGLES):
-                    rows.append((names[start], component[start], size[start], size[i - 1], names[start:i], copies[start:i],
-                                 size[start:i], b"".join(shingles[start:i])))
+                                  or held + apart[i] > PAGE_SHINGLES):
+                    rows.append((names[start], component[start], core[start], size[start], size[i - 1], names[start:i],
+                                 copies[start:i], size[start:i], apart[start:i], kept[start:i], b"".join(shingles[start:i])))
                     start, held = i, 0
-                held += size[i] if i < len(batch) else 0
-            yield pd.DataFrame(rows, columns=["page", "component", "least", "most", "names", "copies", "sizes", "shingles"])
+                held += apart[i] if i < len(batch) else 0
+            yield pd.DataFrame(rows, columns=["page", "component", "core", "least", "most", "names", "copies", "sizes", "apart",
+                                              "kept", "shingles"])
 
     order = ("component", "size", "set_id")
-    return written(points.select(*order, "copies", "shingles").repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
-        pack, "page long, component long, least long, most long, names array<long>, copies array<long>, "
-              "sizes array<long>, shingles binary"), "pages")
+    return written(points.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+        pack, "page long, component long, core long, least long, most long, names array<long>, copies array<long>, "
+              "sizes array<long>, apart array<long>, kept array<long>, shingles binary"), "pages")
 
 
 def _overlaps(one: np.ndarray, sizes1: np.ndarray, other: np.ndarray, sizes2: np.ndarray) -> np.ndarray:
@@ -350,7 +384,7 @@ def _link_counts(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame
     Links are summed where they are found, so that a large group doesn't make a row for each pair.
     """
     sets = _sets_of(docs, members.select("doc_id"), "shingles", lambda s: s).select("set_id", "shingles")
-    pages = _pages(members.join(sets, "set_id").dropDuplicates(["set_id"]))
+    pages = _pages(_differences(members, sets))
     one, other = (pages.select("component", F.col("page").alias(name), F.col("least").alias(f"least{k}"), F.col("most").alias(f"most{k}"))
                   for k, name in ((1, "one"), (2, "other")))
     meeting = one.join(other, "component").where(
@@ -360,8 +394,10 @@ def _link_counts(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame
         names, links = {}, {}
         for batch in batches:
             for row in batch.itertuples(index=False):
-                linked = _overlaps(np.frombuffer(row.shingles1, np.uint64), row.sizes1, np.frombuffer(row.shingles2, np.uint64),
-                                   row.sizes2) >= least_overlap(row.sizes1[:, None] + row.sizes2[None, :], percent)
+                # what both have of the core, and what they have in common beside it
+                common = row.kept1[:, None] + row.kept2[None, :] - row.core1 + _overlaps(
+                    np.frombuffer(row.shingles1, np.uint64), row.apart1, np.frombuffer(row.shingles2, np.uint64), row.apart2)
+                linked = common >= least_overlap(row.sizes1[:, None] + row.sizes2[None, :], percent)
                 if row.one == row.other:
                     np.fill_diagonal(linked, False)
                 else:
@@ -374,7 +410,8 @@ def _link_counts(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame
                                 "links": np.concatenate([links[page] for page in names])})
 
     def inside(name: str, k: int) -> DataFrame:
-        return pages.select(F.col("page").alias(name), *[F.col(c).alias(f"{c}{k}") for c in ("names", "copies", "sizes", "shingles")])
+        return pages.select(F.col("page").alias(name), *[F.col(c).alias(f"{c}{k}") for c in (
+            "core", "names", "copies", "sizes", "apart", "kept", "shingles")])
 
     counted = meeting.join(inside("one", 1), "one").join(inside("other", 2), "other").mapInPandas(count, "set_id long, links long")
     return cut_lineage(counted.groupBy("set_id").agg(F.sum("links").alias("links")))
