@@ -74,12 +74,26 @@ def entity_cardinality_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("record", *names)
 
 
-def entity_cardinality_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct ssn per address from HyperLogLog++ sketches (relative standard deviation ``rsd``)."""
-    base = base_applications(spark, data_dir)
-    return base.groupBy("address").agg(F.approx_count_distinct("ssn", rsd).cast("double").alias("n_ssn_estimate"))
+def ssn_sketches(base: DataFrame) -> DataFrame:
+    """A mergeable sketch of the distinct ssns of each address; a small group has a small sketch.
+
+    Sketches of parts of a table, such as its days, can be kept and put together with ``merged_sketches``.
+    """
+    return base.groupBy("address").agg(F.hll_sketch_agg("ssn", SKETCH_SIZE).alias("ssns"))
+
+
+def merged_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch for each address from those of several parts."""
+    return sketches.groupBy("address").agg(F.hll_union_agg("ssns").alias("ssns"))
+
+
+def entity_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ssns per address, estimated from sketches with a standard error below one per cent."""
+    sketches = ssn_sketches(base_applications(spark, data_dir))
+    return sketches.select("address", F.hll_sketch_estimate("ssns").cast("double").alias("n_ssn_estimate"))
 
 
+SKETCH_SIZE = 14  # log2 of the most counters that a sketch has
 HEAVY_FIELDS = ("ssn", "homephone", "address")
 
 

@@ -4,6 +4,7 @@ unreadable birth dates, and the label table merged with later verdicts."""
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,23 +93,19 @@ def merge_labels(applications: DataFrame, feedback: DataFrame) -> DataFrame:
 def label_feedback_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge later verdicts into the label table and keep the verdict history.
 
-    ``table_dir`` holds ``history/`` (every verdict ever applied, de-duplicated
-    by feedback_id) and ``labels/`` (recomputed from history on each upsert).
+    ``table_dir`` holds ``history/``, to which each run adds the verdicts that it lacks and from which
+    nothing is ever removed, and ``labels/`` with the labels of each run.  A run that was stopped is
+    made good by the next.
     """
     table_dir = table_dir or work_path(spark, "labels")
-    apps = read_table(spark, data_dir, "applications")
-    incoming = read_table(spark, data_dir, "label_feedback")
-    hist_path = os.path.join(table_dir, "history")
-    if path_exists(spark, hist_path):
-        incoming = incoming.unionByName(spark.read.parquet(hist_path))
-    history = incoming.dropDuplicates(["feedback_id"])
-    staged = os.path.join(table_dir, "history_next")
-    history.write.mode("overwrite").parquet(staged)
-    history = spark.read.parquet(staged)
-    labels = merge_labels(apps, history)
-    labels.write.mode("overwrite").parquet(os.path.join(table_dir, "labels"))
-    history.write.mode("overwrite").parquet(hist_path)
-    return spark.read.parquet(os.path.join(table_dir, "labels"))
+    history = os.path.join(table_dir, "history")
+    new = read_table(spark, data_dir, "label_feedback").dropDuplicates(["feedback_id"])
+    if path_exists(spark, os.path.join(history, "_SUCCESS")):
+        new = new.join(spark.read.parquet(history).select("feedback_id"), "feedback_id", "left_anti").select(*new.columns)
+    new.write.mode("append").parquet(history)
+    labels = os.path.join(table_dir, "labels", f"run={time.time_ns()}")
+    merge_labels(read_table(spark, data_dir, "applications"), spark.read.schema(new.schema).parquet(history)).write.parquet(labels)
+    return spark.read.parquet(labels)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

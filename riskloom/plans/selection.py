@@ -13,9 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.evaluation import two_sample_ks
+from riskloom.operators.evaluation import safe_div, two_sample_ks
 from riskloom.operators.imputation import neutralise_placeholders
-from riskloom.operators.ranking import ordered_positions
+from riskloom.operators.ranking import ordered_positions, running_sums
 from riskloom.operators.velocity import velocity_family
 from riskloom.session import work_path
 from riskloom.sources.tables import base_applications, read_table, table_version
@@ -144,6 +144,42 @@ def ks_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ks.select("feature", "ks", F.row_number().over(order).cast("int").alias("rank"))
 
 
+def feature_drift(rows: DataFrame, names: list[str]) -> DataFrame:
+    """How far each feature's values of each month are from those of the baseline.
+
+    ``rows`` has the features and ``month``, null for the baseline.  Returns feature, month,
+    baseline_rows and recent_rows (where the feature is known), and the Kolmogorov-Smirnov distance in
+    per cent; null if either has none.  Rows are counted by value first; the counts of the baseline are
+    then compared with every month's.
+    """
+    months = [r["month"] for r in rows.where("month IS NOT NULL").select("month").distinct().collect()]
+    values = F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in names]))
+    counts = (rows.select("month", values.alias("v")).where("v.value IS NOT NULL")
+              .groupBy("month", "v.feature", "v.value").agg(F.count(F.lit(1)).alias("n")))
+    every = F.explode(F.array(*[F.lit(m) for m in months]).cast("array<date>"))
+    none = F.lit(0).cast("long")
+    both = (counts.where("month IS NULL").select("feature", every.alias("month"), "value", F.col("n").alias("old"), none.alias("new"))
+            .union(counts.where("month IS NOT NULL").select("feature", "month", "value", none, "n")))
+    upto = running_sums(both.groupBy("feature", "month", "value").agg(F.sum("old").alias("old"), F.sum("new").alias("new")),
+                        ["value"], ["feature", "month"], ["old", "new"])
+    totals = upto.groupBy("feature", "month").agg(F.sum("old").alias("baseline_rows"), F.sum("new").alias("recent_rows"))
+    apart = F.abs(safe_div(F.col("cum_new"), F.col("recent_rows")) - safe_div(F.col("cum_old"), F.col("baseline_rows")))
+    found = upto.join(totals, ["feature", "month"]).groupBy("feature", "month", "baseline_rows", "recent_rows").agg(
+        F.max(100 * apart).alias("ks"))
+    grid = rows.sparkSession.createDataFrame([(n, m) for n in names for m in months], "feature string, month date")
+    return grid.join(found, ["feature", "month"], "left").select(
+        "feature", "month", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("baseline_rows", "recent_rows")], "ks")
+
+
+def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of every velocity feature, in each month after those the model was fitted on, from the rows it was fitted on."""
+    features = feature_table(spark, data_dir)
+    cut = features.agg(F.floor(F.max("record") * F.lit(OOT_SHARE))).first()[0]
+    month = F.when(F.col("record") >= cut, F.trunc("app_date", "month"))
+    rows = features.join(base_applications(spark, data_dir).select("record", "app_date"), "record").withColumn("month", month)
+    return feature_drift(rows, feature_names(features))
+
+
 def ks_feature_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          drop_top: int = 5, keep: int = 45, select: int = 30) -> DataFrame:
     """Drop the ``drop_top`` strongest features, keep the next ``keep`` (renumbered), mark the top ``select``.
