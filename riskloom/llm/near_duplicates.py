@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ BUCKET_KEYS = 2_000_000  # shingles compared in one task
 MEMBER_BITS = 1 << 24  # a table of so many bits says which documents to read again
 PAGE_POINTS = 1024
 PAGE_SHINGLES = 1 << 16  # a page ends before its differences have more, unless it has a single one
-SLICE_ROWS = 1000  # texts whose shingles are held at once
+SLICE_ROWS = 500  # texts that are taken out of a batch at once
 COLUMNS = 1 << 13  # shingles that are compared at a time
 
 
@@ -66,20 +67,19 @@ def _heat_cell(halves: np.ndarray) -> np.ndarray:
     return (halves % HEAT_CELLS).astype(np.int32)
 
 
-def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of ``batches``, few at a time."""
-    for batch in batches:
-        for start in range(0, len(batch), SLICE_ROWS):
-            yield batch.iloc[start:start + SLICE_ROWS]
+def _texts(batch: pa.RecordBatch) -> Iterator[str | None]:
+    """The texts of an Arrow batch, of which few are taken out at a time."""
+    for start in range(0, batch.num_rows, SLICE_ROWS):
+        yield from batch.column("text").slice(start, SLICE_ROWS).to_pylist()
 
 
-def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Name and size of each document's set; on a batch's first row, shingles that several of its sets have."""
     for batch in batches:
-        if not len(batch):
+        if not batch.num_rows:
             continue
         distinct, names, sizes = {}, [], []
-        for shingles in shingle_sets(batch["text"]):
+        for shingles in shingle_sets(_texts(batch)):
             names.append(set_id(shingles) if len(shingles) else None)
             sizes.append(len(shingles))
             # half of a hash is enough to tell roughly how common a shingle is
@@ -88,10 +88,11 @@ def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         distinct.clear()
         keys.sort()
         repeated, seen = np.unique(keys[1:][keys[1:] == keys[:-1]], return_counts=True)
-        nothing = [np.empty(0, np.int32)] * (len(batch) - 1)
-        yield pd.DataFrame({
-            "doc_id": batch["doc_id"], "set_id": pd.array(names, dtype="Int64"), "size": sizes,
-            "cells": [_heat_cell(repeated), *nothing], "seen": [seen.astype(np.int32) + 1, *nothing]})
+        nothing, counts = [np.empty(0, np.int32)] * (batch.num_rows - 1), pa.list_(pa.int32())
+        yield pa.RecordBatch.from_arrays([
+            batch.column("doc_id"), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
+            pa.array([_heat_cell(repeated), *nothing], counts), pa.array([seen.astype(np.int32) + 1, *nothing], counts),
+        ], ["doc_id", "set_id", "size", "cells", "seen"])
 
 
 def _byte_table(values: DataFrame, length: int) -> np.ndarray:
@@ -131,10 +132,10 @@ def _shared_cells(docs: DataFrame, heat: np.ndarray, buckets: int, percent: int)
     """
     shared = docs.sparkSession.sparkContext.broadcast(heat)
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _slices(batches):
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             done, keys, names = set(), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-            for shingles in shingle_sets(batch["text"]):
+            for shingles in shingle_sets(_texts(batch)):
                 name = set_id(shingles)
                 if len(shingles) and name not in done:
                     done.add(name)
@@ -146,8 +147,9 @@ def _shared_cells(docs: DataFrame, heat: np.ndarray, buckets: int, percent: int)
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
             keys, names = (keys[order] >> np.uint64(32)).astype("<u4"), names[order].astype("<i8")
             there = np.flatnonzero(np.diff(edges))
-            yield pd.DataFrame({"bucket": there, "keys": [keys[edges[b]:edges[b + 1]].tobytes() for b in there],
-                                "names": [names[edges[b]:edges[b + 1]].tobytes() for b in there]})
+            yield pa.RecordBatch.from_arrays([
+                pa.array(there, pa.int64()), pa.array([keys[edges[b]:edges[b + 1]].tobytes() for b in there], pa.binary()),
+                pa.array([names[edges[b]:edges[b + 1]].tobytes() for b in there], pa.binary())], ["bucket", "keys", "names"])
 
     def meet(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         keys = np.frombuffer(b"".join(rows["keys"]), "<u4")
@@ -161,7 +163,7 @@ def _shared_cells(docs: DataFrame, heat: np.ndarray, buckets: int, percent: int)
         several = np.concatenate((alike, [False])) | np.concatenate(([False], alike))
         return pd.DataFrame({"cell": keys[several].astype(np.int64) * buckets + key[0], "set_id": names[several]})
 
-    dealt = docs.select("text").mapInPandas(deal, "bucket long, keys binary, names binary")
+    dealt = docs.select("text").mapInArrow(deal, "bucket long, keys binary, names binary")
     return cut_lineage(dealt.groupBy("bucket").applyInPandas(meet, "cell long, set_id long"))
 
 
@@ -175,15 +177,16 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, name: str, content: Callable[[n
     members = _byte_table(wanted.select(place.alias("place"), F.lit(1).alias("value")), MEMBER_BITS)
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(members))
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _slices(batches):
-            place = batch["place"].to_numpy()
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("place").to_numpy()
             member = shared.value[place >> 3] >> (7 - (place & 7)) & 1 == 1
-            sets = [s for s in shingle_sets(batch["text"][member]) if len(s)]
-            yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "size": [len(s) for s in sets],
-                                "content": [content(s).tobytes() for s in sets]})
+            sets = [(set_id(s), len(s), content(s).tobytes()) for s in shingle_sets(_texts(batch.filter(pa.array(member)))) if len(s)]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([s[k] for s in sets], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))],
+                ["set_id", "size", "content"])
 
-    found = docs.select("doc_id", "text", place.alias("place")).mapInPandas(read, "set_id long, size long, content binary")
+    found = docs.select("doc_id", "text", place.alias("place")).mapInArrow(read, "set_id long, size long, content binary")
     return written(found.withColumnRenamed("content", name), name)
 
 
@@ -324,7 +327,7 @@ def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
     is how many of the core's a set has, and ``core_size`` how many the core has.
     """
     def differ(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _slices(batches):
+        for batch in batches:
             pairs = [(np.frombuffer(one, np.uint64), np.frombuffer(core, np.uint64)) for one, core in zip(batch["shingles"], batch["core"])]
             apart = [np.setxor1d(one, core, assume_unique=True) for one, core in pairs]
             yield batch.drop(columns=["core"]).assign(
@@ -428,7 +431,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profiles = cut_lineage(docs.mapInPandas(
+    profiles = cut_lineage(docs.mapInArrow(
         _profile, "doc_id long, set_id long, size long, cells array<int>, seen array<int>"))
     first = cut_lineage(profiles.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.count_distinct("doc_id").alias("copies")))
