@@ -420,15 +420,15 @@ def _link_counts(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame
     return cut_lineage(counted.groupBy("set_id").agg(F.sum("links").alias("links")))
 
 
-def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def similar_documents(docs: DataFrame, percent: int = PERCENT, count_links: bool = True) -> DataFrame:
     """Components of similar texts among ``docs`` (doc_id, text): doc_id, n_shingles, component_id, n_links.
 
     Texts are linked when 100 * intersection >= ``percent`` * union of their shingle sets.  A text of
     fewer than five words has one shingle, the whole sequence.  Null texts and texts without words
     have none and are linked with nothing.  ``component_id`` is the smallest doc_id reachable by
     links, and ``n_links`` the number of other documents that a text is linked with directly, exact
-    copies among them.  Repeated rows give repeated results but count as one document; other columns
-    are ignored.
+    copies among them; without ``count_links`` it is null, which saves comparing all members of a group.
+    Repeated rows give repeated results but count as one document; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = cut_lineage(docs.mapInArrow(
@@ -443,14 +443,17 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = links.union(_linked(_open_pairs(cells, points, centres, links, percent), points, docs, first, percent))
 
     owners = connected_components(links).select(F.col("node").alias("set_id"), "component")
-    counts = _link_counts(docs, first.join(owners, "set_id"), percent)
     named = first.join(owners, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    result = named.join(smallest, "component").join(counts, "set_id", "left").select(
-        "set_id", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return profiles.select("doc_id", "set_id", "size").join(result, "set_id", "left").select(
+    result = named.join(smallest, "component")
+    linked = F.lit(None)
+    if count_links:
+        result = result.join(_link_counts(docs, first.join(owners, "set_id"), percent), "set_id", "left").select(
+            "set_id", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        linked = F.coalesce("n_links", F.lit(0))
+    return profiles.select("doc_id", "set_id", "size").join(result.drop("size", "doc_id"), "set_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+        linked.cast("long").alias("n_links"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ def found(docs):
 def test_odd_documents_match_brute_force(odd_docs):
     rows = [(r["doc_id"], r["text"]) for r in odd_docs.collect()]
     assert found(odd_docs) == components(rows)
+    groups = N.similar_documents(odd_docs, count_links=False).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in groups} == {k: v[:2] for k, v in components(rows).items()}
 
 
 def test_edited_copies_and_common_passages_match_brute_force(spark):
