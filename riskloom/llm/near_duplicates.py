@@ -4,9 +4,10 @@ Two texts are linked when the Jaccard similarity of their sets of five-word shin
 threshold.  No pair of similar texts is missed:
 
 1. Equal sets become one point, so exact copies cost nothing further.
-2. Similar sets share a shingle among the first few of each, in any order that all texts agree
+2. Similar sets share several shingles among the first of each, in any order that all texts agree
    on.  The order puts shingles first that are not repeated often in the corpus, so that common
-   passages don't bring unrelated texts together.  Points that share such a shingle share a cell.
+   passages don't bring unrelated texts together.  Points that share such a shingle share a cell,
+   and points that share too few of them with any others are done.
 3. Each point is compared with the most central point of its cells; that settles most of a group
    of near copies with one comparison for each.
 4. For what is left, shingles are hashed into groups and a point is the vector of its counts.
@@ -36,6 +37,7 @@ from riskloom.session import cut_lineage, written
 PERCENT = 75  # least similarity of linked texts
 GROUPS = 512  # coordinates of a count vector
 LEAF_POINTS = 32
+SHARED = 12  # first shingles that a set has in common with each similar one, unless it is small
 MANY = 255  # largest count that is told from larger ones
 HEAT_CELLS = 1 << 21  # counters for repeated shingles: one byte each, whatever the corpus
 BUCKET_KEYS = 2_000_000  # shingles compared in one task
@@ -51,9 +53,12 @@ def least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * sizes // (100 + percent))
 
 
-def prefix_length(size: np.ndarray | int, percent: int) -> np.ndarray | int:
-    """How many shingles of a set must be looked at to meet every similar set."""
-    return size + (-percent * size // 100) + 1
+def prefix_length(size: int, percent: int) -> int:
+    """How many shingles of a set must be looked at to meet every similar set SHARED times.
+
+    Sets with a smaller overlap meet as often as they have shingles in common.
+    """
+    return size + (-percent * size // 100) + SHARED
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -119,16 +124,17 @@ def _heat(profiles: DataFrame) -> np.ndarray:
 
 
 def _first_shingles(shingles: np.ndarray, heat: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles of a set that every similar set must share one of: its least common ones."""
+    """The shingles of a set that every similar set must share SHARED of: its least common ones."""
     length = prefix_length(len(shingles), percent)
     warm = heat[_heat_cell(shingles >> np.uint64(32))]
     return shingles[np.argsort(warm, kind="stable")[:length]] if warm.any() else shingles[:length]
 
 
-def _shared_cells(docs: DataFrame, heat: np.ndarray, buckets: int, percent: int) -> DataFrame:
-    """Cells that several points share: cell, set_id.
+def _shared_cells(docs: DataFrame, sizes: DataFrame, heat: np.ndarray, buckets: int, percent: int) -> DataFrame:
+    """Cells that several points share, of points that share enough to be similar to any: cell, set_id.
 
     Shingles go to ``buckets`` by their hash, as arrays; only those that two points or more have go on.
+    ``sizes`` has the size of each set_id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(heat)
 
@@ -164,7 +170,10 @@ def _shared_cells(docs: DataFrame, heat: np.ndarray, buckets: int, percent: int)
         return pd.DataFrame({"cell": keys[several].astype(np.int64) * buckets + key[0], "set_id": names[several]})
 
     dealt = docs.select("text").mapInArrow(deal, "bucket long, keys binary, names binary")
-    return cut_lineage(dealt.groupBy("bucket").applyInPandas(meet, "cell long, set_id long"))
+    cells = written(dealt.groupBy("bucket").applyInPandas(meet, "cell long, set_id long"), "cells")
+    enough = F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100))
+    able = cells.groupBy("set_id").agg(F.count("*").alias("met")).join(sizes, "set_id").where(F.col("met") >= enough)
+    return written(cells.join(able.select("set_id"), "set_id").select("cell", "set_id"), "cells")
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, name: str, content: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -435,8 +444,8 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, count_links: bool
         _profile, "doc_id long, set_id long, size long, cells array<int>, seen array<int>"))
     first = cut_lineage(profiles.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.count_distinct("doc_id").alias("copies")))
-    keys = profiles.agg(F.sum(F.floor(F.col("size") * (100 - percent) / 100) + 1)).first()[0] or 0
-    cells = _shared_cells(docs, _heat(profiles), 1 + keys // BUCKET_KEYS, percent)
+    keys = profiles.agg(F.sum(F.floor(F.col("size") * (100 - percent) / 100) + SHARED)).first()[0] or 0
+    cells = _shared_cells(docs, first.select("set_id", "size"), _heat(profiles), 1 + keys // BUCKET_KEYS, percent)
     points = _sets_of(docs, first.join(cells.select("set_id").distinct(), "set_id").select("doc_id"), "corner", _counts)
     centres = _centres(cells)
     links = _linked(centres.where("set_id != centre").toDF("one", "other"), points, docs, first, percent)

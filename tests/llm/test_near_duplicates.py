@@ -60,6 +60,16 @@ def test_links_of_large_groups_are_all_counted(spark, monkeypatch):
     assert found(docs) == components(rows)
 
 
+def test_short_texts_at_the_threshold_match_brute_force(spark):
+    # sets of 1 to 24 shingles, some of which share exactly three quarters and fewer than the shingles looked at
+    rows, words = [], made_up_text(3, 60).split()
+    for start in range(0, 6):
+        for length in range(3, 29, 2):
+            rows.append((len(rows), " ".join(words[start:start + length])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert found(docs) == components(rows)
+
+
 def test_cells_with_different_leaves_are_all_kept(spark):
     # hashes of the first two and of the next two nodes have the same sum in 40 bits
     leaves = {1: (1550, 2666), 2: (3068, 3673), 3: (1550, 2666)}
