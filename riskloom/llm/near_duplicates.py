@@ -23,6 +23,7 @@ threshold.  No pair of similar texts is missed:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -45,9 +46,22 @@ MEMBER_BITS = 1 << 24  # a table of so many bits says which documents to read ag
 PAGE_POINTS = 1024
 PAGE_SHINGLES = 1 << 16  # a page ends before its differences have more, unless it has a single one
 SLICE_ROWS = 500  # texts that are taken out of a batch at once
+BATCH_BYTES = 8 << 20  # texts and sets that Spark hands to Python at once
 COLUMNS = 1 << 13  # shingles that are compared at a time
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside get rows in batches of BATCH_BYTES, since a task holds several batches of long rows."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
     """The smallest overlap with which two sets whose sizes sum to ``sizes`` are similar."""
     return -(-percent * sizes // (100 + percent))
@@ -444,12 +458,13 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, count_links: bool
         _profile, "doc_id long, set_id long, size long, cells array<int>, seen array<int>"))
     first = cut_lineage(profiles.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.count_distinct("doc_id").alias("copies")))
-    keys = profiles.agg(F.sum(F.floor(F.col("size") * (100 - percent) / 100) + SHARED)).first()[0] or 0
-    cells = _shared_cells(docs, first.select("set_id", "size"), _heat(profiles), 1 + keys // BUCKET_KEYS, percent)
-    points = _sets_of(docs, first.join(cells.select("set_id").distinct(), "set_id").select("doc_id"), "corner", _counts)
-    centres = _centres(cells)
-    links = _linked(centres.where("set_id != centre").toDF("one", "other"), points, docs, first, percent)
-    links = links.union(_linked(_open_pairs(cells, points, centres, links, percent), points, docs, first, percent))
+    with _small_batches(docs.sparkSession):
+        keys = profiles.agg(F.sum(F.floor(F.col("size") * (100 - percent) / 100) + SHARED)).first()[0] or 0
+        cells = _shared_cells(docs, first.select("set_id", "size"), _heat(profiles), 1 + keys // BUCKET_KEYS, percent)
+        points = _sets_of(docs, first.join(cells.select("set_id").distinct(), "set_id").select("doc_id"), "corner", _counts)
+        centres = _centres(cells)
+        links = _linked(centres.where("set_id != centre").toDF("one", "other"), points, docs, first, percent)
+        links = links.union(_linked(_open_pairs(cells, points, centres, links, percent), points, docs, first, percent))
 
     owners = connected_components(links).select(F.col("node").alias("set_id"), "component")
     named = first.join(owners, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -457,7 +472,9 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, count_links: bool
     result = named.join(smallest, "component")
     linked = F.lit(None)
     if count_links:
-        result = result.join(_link_counts(docs, first.join(owners, "set_id"), percent), "set_id", "left").select(
+        with _small_batches(docs.sparkSession):
+            counted = _link_counts(docs, first.join(owners, "set_id"), percent)
+        result = result.join(counted, "set_id", "left").select(
             "set_id", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
         linked = F.coalesce("n_links", F.lit(0))
     return profiles.select("doc_id", "set_id", "size").join(result.drop("size", "doc_id"), "set_id", "left").select(
