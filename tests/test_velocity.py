@@ -32,6 +32,13 @@ def test_tiny_record_buckets_give_same_result(spark, sf0001, family):
     assert frames_differ(distinct, duckdb_frame(V.VELOCITY_DISTINCT_SQL[family], sf0001), ["record"]) == []
 
 
+@pytest.mark.parametrize("features", [velocity_counts, velocity_distinct])
+def test_rows_are_shuffled_once(spark, sf0001, features):
+    plan = features(base_applications(spark, sf0001), "address")._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FlatMapGroupsInArrow") == 1
+    assert not any(step in plan for step in ("Join", "Aggregate", "Window", "Generate"))
+
+
 @pytest.mark.parametrize("family", ["ssn", "dbname"])
 def test_label_sums_match_self_join(spark, sf0001, family):
     assert frames_differ(V.prior_fraud(spark, sf0001, family),
