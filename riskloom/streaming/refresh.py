@@ -11,10 +11,11 @@ to ``days_per_pass`` of them at a time when catching up) and
 
 1. drops rows already in the history (re-delivered copies) and rows with an
    unreadable date, and writes the new rows as a history slice;
-2. marks the (ssn, day) cells whose windows the new rows reach: their own day
-   and the 29 days after it, so a late row also updates later days;
-3. reads back only the history rows those cells' windows can see and
-   recomputes the features of the marked cells with the window sweep;
+2. finds the days of each ssn that the windows of its new rows can reach: from
+   the first one's day until 29 days after the last one's, so a late row also
+   updates later days;
+3. reads back only the history rows that windows on those days can see and
+   recomputes the features of those days;
 4. writes the recomputed rows as a feature slice and then the commit marker.
 
 Slices are folders named by the pass's last day and written with overwrite,
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.velocity import WINDOWS, windowed_distinct
-from riskloom.session import path_exists, work_path
+from riskloom.session import path_exists, work_path, written
 from riskloom.sources.base_sql import CLEAN_BASE_CTE
 from riskloom.sources.tables import base_from_raw, read_table
 
@@ -84,12 +85,12 @@ def refresh_pass(spark: SparkSession, applications: DataFrame, state_dir: str, f
     seen = new if history is None else history.drop("pass").unionByName(new)
 
     span = max(WINDOWS) - 1
-    touched = new.where(F.col("ssn").isNotNull()).select(
-        "ssn", F.explode(F.sequence(F.col("day"), F.col("day") + span)).alias("day")).distinct()
-    visible = touched.select("ssn", F.explode(F.sequence(F.col("day") - span, F.col("day"))).alias("day")).distinct()
-    context = seen.join(visible, ["ssn", "day"], "left_semi")
-    recomputed = _features_of(context).join(
-        context.join(touched, ["ssn", "day"], "left_semi").select("record"), "record", "left_semi")
+    reached = new.where(F.col("ssn").isNotNull()).groupBy("ssn").agg(
+        F.min("day").alias("_from"), (F.max("day") + span).alias("_to"))
+    context = seen.join(reached, "ssn").where(F.col("day").between(F.col("_from") - span, F.col("_to")))
+    context = written(context.select("record", "ssn", "day", "address", (F.col("day") >= F.col("_from")).alias("_reached")),
+                      "refresh-context")
+    recomputed = _features_of(context).join(context.where("_reached").select("record"), "record", "left_semi")
     no_key = new.where(F.col("ssn").isNull()).select(
         "record", *[F.lit(None).cast("long").alias(c) for c in FEATURE_COLUMNS])
     recomputed.select("record", *FEATURE_COLUMNS).unionByName(no_key).write.mode("overwrite").parquet(

@@ -50,3 +50,11 @@ def test_second_pass_stopped_before_its_commit_is_done_again(spark, data_root):
     shutil.rmtree(f"{state}/features/pass={days[79]}")
     got = R.refresh_features(spark, apps, state, days_per_pass=40)
     assert frames_differ(got, duckdb_frame(R.SSN_FEATURES_SQL, data_dir), ["record"]) == []
+
+
+def test_days_are_not_listed_for_every_row(spark, data_root, monkeypatch):
+    def no_list(*columns):
+        raise AssertionError("a refresh keeps the first and last day of an ssn, not every day between them")
+
+    monkeypatch.setattr(R.F, "sequence", no_list)
+    R.incremental_feature_refresh(spark, f"{data_root}/sf0.001", work_path(spark, "refresh-days"), days_per_pass=400)
