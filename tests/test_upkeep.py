@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
+from riskloom.operators.evaluation import count_values
 from riskloom.plans import cardinality, quality
 from riskloom.plans.selection import feature_drift
 from riskloom.sources.tables import base_applications, read_table
@@ -58,3 +59,12 @@ def test_csv_is_read_like_parquet(spark, sf0001, tmp_path):
     again = read_table(spark, str(tmp_path), "applications")
     assert again.schema == table.schema
     assert sorted(again.collect(), key=str) == sorted(table.collect(), key=str)
+
+
+def test_values_are_counted_before_they_are_shuffled(spark):
+    rows = spark.range(1000, numPartitions=1).selectExpr("int(id % 2) AS fraud", "id % 4 AS a", "if(id < 10, null, 7L) AS b")
+    counted = count_values(rows, ["a", "b"], "fraud")
+    plan = counted._jdf.queryExecution().sparkPlan().toString()
+    assert "Generate" not in plan and "MapInArrow" in plan
+    assert {tuple(r) for r in counted.collect()} == {
+        (0, "a", 0.0, 250), (0, "a", 2.0, 250), (1, "a", 1.0, 250), (1, "a", 3.0, 250), (0, "b", 7.0, 495), (1, "b", 7.0, 495)}
