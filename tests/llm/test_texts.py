@@ -140,3 +140,18 @@ def test_pipeline_mixes_to_one_and_a_half_times_the_words(spark):
     mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
     words = F.sum(F.size(F.split("text", " ")))
     assert abs(mixed.agg(words).first()[0] / docs.agg(words).first()[0] - 1.5) < 0.01
+
+
+def test_each_different_word_is_tokenised_once():
+    from tokenizers import Tokenizer
+
+    from riskloom.llm.tokens import WordTokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, exact, seen = WordTokenizer(path), Tokenizer.from_file(path), []
+    encode = tokenizer._encode
+    tokenizer._encode = lambda texts: seen.extend(texts) or encode(texts)
+    texts = ["harbour rain, rain! x2,y. é", "rain. harbour's\n\n rain?!", None, "", " ", "...", "harbour, (rain) \t rain"]
+    ids = [np.frombuffer(found, "<u4").tolist() for found in tokenizer.id_bytes(texts)]
+    assert ids == [exact.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert " ".join(seen).split().count("rain") == 1 and " ".join(seen).split().count("harbour") == 1
