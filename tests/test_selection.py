@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.velocity import velocity_family
 from riskloom.plans import selection as SEL
 from riskloom.plans import velocity as V
+from riskloom.session import work_path, write_table
 from riskloom.sources.tables import base_applications
 from riskloom.testing import duckdb_frame, frames_differ
 
@@ -60,3 +63,35 @@ def test_value_counts_sum_to_class_rows(spark, sf0001):
 def test_selection_keeps_45_marks_30(spark, sf0001, tmp_path):
     kept = SEL.ks_feature_selection(spark, sf0001, str(tmp_path / "sel")).collect()
     assert len(kept) == 45 and sum(r["selected"] for r in kept) == 30
+
+
+def test_train_rows_are_the_first_in_the_seeded_order(spark):
+    for n in (0, 1, 3, 5000):
+        rows = spark.range(n).select((3 * F.col("id")).alias("record"))
+        got = {r["record"]: r["split"] for r in SEL.assign_splits(rows).collect()}
+        cut = int(np.floor(0.82 * max(got, default=0)))
+        places = rows.where(F.col("record") < cut).select(F.xxhash64(F.lit(SEL.SPLIT_SEED), "record"), "record").collect()
+        train = {record for _, record in sorted(map(tuple, places))[:round(0.8 * len(places))]}
+        assert got == {3 * i: "oot" if 3 * i >= cut else "train" if 3 * i in train else "test" for i in range(n)}
+
+
+def test_jobs_on_features_do_not_join_them_again(spark, sf0001):
+    for frame, tables in ((SEL.split_rows(spark, sf0001, "train"), 1),
+                          (SEL.neutralised_feature_table(spark, sf0001), 3)):  # the list of placeholders is read for each key
+        assert frame._jdf.queryExecution().executedPlan().toString().count("FileScan") == tables
+
+
+def test_shuffle_files_go_once_a_table_is_written(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = disk.getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before, path = shuffles(), work_path(spark, "shuffled")
+    write_table(spark.range(1000).repartition(4, "id"), path)
+    for _ in range(50):  # they are removed in the background
+        if not shuffles() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffles() - before and spark.read.parquet(path).count() == 1000
